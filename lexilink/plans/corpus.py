@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lexilink.functions.text import base_name, is_hidden
 from lexilink.operators import retrieval as R
+from lexilink.operators import similarity as S
 from lexilink.operators.ranking import top_k, top_k_per_group
 from lexilink.session import load_table
 from lexilink.sources.corpus import corpus_lines, corpus_paths, corpus_size as count_paths
@@ -218,3 +219,8 @@ def zero_result_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     unanswered = with_words.join(answered, "query_id", "left_anti")
     return unanswered.select("query_id", "query", reason.alias("reason"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each lowercased document's ``k`` most similar others by shared TF-IDF weight."""
+    return S.similar_documents(index_of(spark, data_dir), k)

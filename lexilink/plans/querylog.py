@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexilink.operators import evaluation as E
 from lexilink.operators import querylog as Q
+from lexilink.operators import relevance
 from lexilink.operators import retrieval as R
 from lexilink.plans.corpus import index_of
 from lexilink.session import load_table
@@ -55,3 +56,9 @@ def search_ndcg_at_10(spark: SparkSession, data_dir: str) -> DataFrame:
     """nDCG at ten of every judged query."""
     return E.ndcg_at_k(search_hits(spark, data_dir), queries_of(spark, data_dir), judgments_of(spark, data_dir))
 
+
+
+def learned_relevance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A linear relevance score per judged pair, fitted on training queries, with held-out pairs marked."""
+    features = relevance.pair_features(index_of(spark, data_dir), queries_of(spark, data_dir), judgments_of(spark, data_dir))
+    return relevance.fit_and_score(features)
