@@ -106,10 +106,21 @@ def search(
     return matched.groupBy(F.col(doc_col).alias("doc_name")).agg(F.sum(value_col).alias("score"))
 
 
-def rank_hits(hits: DataFrame) -> DataFrame:
-    """``position, doc_name, score``: one row per document, best score first, ties by name."""
+def tie_key(value: Column | str) -> Column:
+    """Ordering key of a summed score: rounded to 9 decimals so that sums equal in
+    exact arithmetic, which can differ in the last bit with summation order, tie."""
+    return F.round(F.col(value) if isinstance(value, str) else value, 9)
+
+
+def rank_hits(hits: DataFrame, summed: bool = True) -> DataFrame:
+    """``position, doc_name, score``: one row per document, best score first, ties by name.
+
+    ``summed`` marks scores that are sums, whose ties are judged on ``tie_key``;
+    stored scores are compared exactly.
+    """
     best = hits.groupBy("doc_name").agg(F.max("score").alias("score"))
-    ranked = with_position(best, F.col("score").desc(), F.col("doc_name").asc())
+    key = tie_key("score") if summed else F.col("score")
+    ranked = with_position(best, key.desc(), F.col("doc_name").asc())
     return ranked.select("position", "doc_name", "score")
 
 
@@ -135,7 +146,7 @@ def batch_search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         .groupBy("key", "doc_name")
         .agg(F.sum("tfidf").alias("score"))
     )
-    best = top_k_per_group(scored, ["key"], k, F.col("score").desc(), F.col("doc_name").asc())
+    best = top_k_per_group(scored, ["key"], k, tie_key("score").desc(), F.col("doc_name").asc())
     return asked.select("query_id", "key").join(best, "key").select(
         "query_id", "position", "doc_name", "score"
     )

@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from lexilink.operators import graph as G
 from lexilink.operators import wiki as K
 from lexilink.operators.ranking import with_position
+from lexilink.operators.retrieval import tie_key
 from lexilink.plans.wiki import DEFAULT_WORDS, dump_of, word_matches
 from lexilink.session import cut_lineage, load_table, scratch_path
 
@@ -96,7 +97,7 @@ def rank_dump(spark: SparkSession, data_dir: str, steps: int = STEPS, store: str
 def rank_wiki_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node title ranked by ten steps of the link-rank iteration."""
     ranks = rank_dump(spark, data_dir)
-    return with_position(ranks, F.col("rank").desc(), F.col("title").asc()).select("position", "title", "rank")
+    return with_position(ranks, tie_key("rank").desc(), F.col("title").asc()).select("position", "title", "rank")
 
 
 def pagerank_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def pagerank_boosted_word_search(spark: SparkSession, data_dir: str, words: str
     matches = word_matches(dump, wanted)
     ranks = rank_dump(spark, data_dir)
     joined = matches.join(ranks, "title", "left")
-    ranked = with_position(joined, F.col("rank").desc_nulls_last(), F.col("page_id").asc())
+    ranked = with_position(joined, tie_key("rank").desc_nulls_last(), F.col("page_id").asc())
     return ranked.select("position", "page_id", "title", "rank")
 
 

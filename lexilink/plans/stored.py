@@ -37,7 +37,7 @@ def search_stored_index(spark: SparkSession, data_dir: str, query: str = DEFAULT
 
 def rank_stored_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored hits, one row per document with its best score, ranked."""
-    return R.rank_hits(parse_hit_lines(spark, data_dir).select("doc_name", "score"))
+    return R.rank_hits(parse_hit_lines(spark, data_dir).select("doc_name", "score"), summed=False)
 
 
 def export_hits_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,7 +167,7 @@ def search_wiki_bodies(spark: SparkSession, data_dir: str, query: str = DEFAULT_
     idf = R.inverse_document_frequency(R.document_frequency(counts), n_docs)
     index = counts.join(idf, "term").withColumn("tfidf", F.col("wf") * F.col("idf"))
     hits = R.search(index, query)
-    ranked = with_position(hits, F.col("score").desc(), F.col("doc_name").asc())
+    ranked = with_position(hits, R.tie_key("score").desc(), F.col("doc_name").asc())
     return ranked.select("position", F.col("doc_name").alias("title"), "score")
 
 

@@ -83,3 +83,16 @@ def _strip_scheme_text(p: str) -> str:
     if p.startswith("file:"):
         return p[len("file:"):]
     return p
+
+
+def directory_summary(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_name, n_files, n_lines`` of a folder tree of text files, zero-byte files included."""
+    listing = list_corpus_directory(spark, path)
+    files = listing.groupBy("doc_name").agg(F.count(F.lit(1)).alias("n_files"))
+    lines = read_corpus_directory(spark, path).groupBy("doc_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    joined = files.join(lines, "doc_name", "full_outer")
+    return joined.select(
+        "doc_name",
+        F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
+        F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
+    )
