@@ -52,7 +52,7 @@ def is_hidden(name: Column | str) -> Column:
 def split_lines(text: Column | str) -> Column:
     """Lines of a text at CRLF, CR or LF; a final line end adds no empty line."""
     text = _col(text)
-    trimmed = F.regexp_replace(text, r"(\r\n|\r|\n)$", "")
+    trimmed = F.regexp_replace(text, r"(\r\n|\r|\n)\z", "")
     return F.when(text == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, LINE_BREAK, -1)
     )
