@@ -85,31 +85,41 @@ def step_ranks(state: DataFrame) -> DataFrame:
 
 
 def edges(merged: DataFrame) -> DataFrame:
-    """``src, dst, weight`` of a merged graph: repeated links collapsed, non-title targets dropped.
+    """``src, dst, weight, own`` of a merged graph: repeated links collapsed, non-title targets dropped.
 
     ``weight`` is the share of the source's rank that travels along the edge.
+    Every title also gets an ``own`` edge to itself of weight 0, so that each
+    title appears in a step's aggregate (with no separate join for titles that
+    nobody links to) and carries its previous rank into it.
     """
     links = merged.select(
         F.col("title").alias("src"), F.size("links").alias("_degree"), F.explode("links").alias("dst")
     )
     titles = merged.select(F.col("title").alias("dst"))
     kept = links.join(titles, "dst", "left_semi")
-    return kept.groupBy("src", "dst").agg(
+    weighted = kept.groupBy("src", "dst").agg(
         (F.count(F.lit(1)) / F.first("_degree")).alias("weight")
+    ).withColumn("own", F.lit(False))
+    own = merged.select(
+        F.col("title").alias("src"), F.col("title").alias("dst"), F.lit(0.0).alias("weight"), F.lit(True).alias("own")
     )
+    return weighted.unionByName(own)
 
 
-def edge_step(ranks: DataFrame, graph_edges: DataFrame, titles: DataFrame) -> DataFrame:
-    """One step over a merged graph: ``title, rank`` from ``title, rank`` and ``src, dst, weight``.
+def edge_step(ranks: DataFrame, graph_edges: DataFrame) -> DataFrame:
+    """One step over a merged graph: ``title, rank, change`` from ``title, rank`` and the edges.
 
-    ``titles`` is the fixed list of node titles; taking it apart from ``ranks``
-    keeps each step's plan a single reference to the step before.
+    ``change`` is the absolute difference to the title's previous rank. The step
+    is one join and one aggregate keyed by the target title.
     """
     sent = graph_edges.join(ranks.withColumnRenamed("title", "src"), "src")
     received = sent.groupBy(F.col("dst").alias("title")).agg(
-        F.sum(F.col("rank") * F.col("weight")).alias("_received")
+        F.sum(F.col("rank") * F.col("weight")).alias("_received"),
+        F.max(F.when(F.col("own"), F.col("rank"))).alias("_before"),
+    )
+    return received.select(
+        "title", _new_rank().alias("rank"), F.abs(_new_rank() - F.col("_before")).alias("change")
     )
-    return titles.join(received, "title", "left").select("title", _new_rank().alias("rank"))
 
 
 def iterate(
@@ -127,10 +137,9 @@ def iterate(
         return state.groupBy("title").agg(F.first("rank").alias("rank"))
     keep = on_step or (lambda k, ranks: cut_lineage(ranks))
     graph_edges = cut_lineage(edges(merge_rows(state)))
-    titles = cut_lineage(state.select("title").distinct())
     ranks = keep(first_step, step_ranks(state))
     for k in range(first_step + 1, steps + 1):
-        ranks = keep(k, edge_step(ranks, graph_edges, titles))
+        ranks = keep(k, edge_step(ranks, graph_edges).select("title", "rank"))
     return ranks
 
 

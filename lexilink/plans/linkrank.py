@@ -4,7 +4,6 @@ A stored run keeps, under one folder:
 
 * ``seed`` - the seeded node rows ``title, links, rank`` (written once);
 * ``edges`` - the merged, weighted edge table the steps read (written once);
-* ``titles`` - the distinct node titles, each of which gets a rank every step;
 * ``ranks/slot=0`` and ``ranks/slot=1`` - the ranks after the last two steps;
 * ``progress`` - one appended row per finished step: ``step, slot``.
 
@@ -16,7 +15,7 @@ overwritten while it is still the latest one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -28,7 +27,6 @@ from lexilink.plans.wiki import DEFAULT_WORDS, dump_of, word_matches
 from lexilink.session import cut_lineage, load_table, scratch_path
 
 STEPS = 10
-CHECKPOINT_EVERY = 10
 
 
 def seeded_state(dump: DataFrame) -> DataFrame:
@@ -60,17 +58,15 @@ def run_stored(state: DataFrame, store: str, steps: int = STEPS, stop_after: int
         state.write.mode("overwrite").parquet(f"{store}/seed")
         seed = spark.read.parquet(f"{store}/seed")
         G.edges(G.merge_rows(seed)).write.mode("overwrite").parquet(f"{store}/edges")
-        seed.select("title").distinct().write.mode("overwrite").parquet(f"{store}/titles")
         ranks = _save(spark, store, 1, G.step_ranks(seed))
         current = 1
     else:
         current, slot = done
         ranks = spark.read.parquet(f"{store}/ranks/slot={slot}")
     edges = spark.read.parquet(f"{store}/edges")
-    titles = spark.read.parquet(f"{store}/titles")
     while current < steps and (stop_after is None or current < stop_after):
         current += 1
-        ranks = _save(spark, store, current, G.edge_step(ranks, edges, titles))
+        ranks = _save(spark, store, current, G.edge_step(ranks, edges).select("title", "rank"))
     return ranks
 
 
@@ -113,35 +109,30 @@ def pagerank_until_converged(
 ) -> DataFrame:
     """Iterate until no title's rank moves by more than ``tolerance`` (at most ``max_steps``).
 
-    Each step is persisted and checked in one job that returns one number, the
-    largest change, to the driver. The lineage is cut by a reliable checkpoint
-    every ``CHECKPOINT_EVERY`` steps, so a lost executor recomputes at most that
-    many steps from the last checkpoint.
+    Each step carries every title's change next to its new rank. A step is
+    written to the shared checkpoint folder, which cuts its lineage, and the
+    largest change, a single number, is observed while the step is written.
     """
     state = seeded_state(dump_of(spark, data_dir))
-    previous = cut_lineage(state.groupBy("title").agg(F.max("rank").alias("rank")))
-    edges = cut_lineage(G.edges(G.merge_rows(state)))
-    titles = cut_lineage(state.select("title").distinct())
-    ranks = G.step_ranks(state).persist()
+    seed = state.groupBy("title").agg(F.max("rank").alias("_before"))
+    root = scratch_path(spark, "link-rank-converge")
+    edges = cut_lineage(G.edges(G.merge_rows(state)), f"{root}/edges")
+    first = G.step_ranks(state).join(seed, "title").withColumn("change", F.abs(F.col("rank") - F.col("_before")))
+    # Steps alternate between two slots; a step reads the slot the other one wrote.
+    ranks, change = _write_step(first.select("title", "rank", "change"), f"{root}/slot=1")
     n = 1
-    while True:
-        change = _largest_change(previous, ranks)
-        if change <= tolerance or n >= max_steps:
-            break
-        previous.unpersist()
-        previous = ranks
-        ranks = G.edge_step(ranks, edges, titles)
+    while change > tolerance and n < max_steps:
         n += 1
-        ranks = cut_lineage(ranks) if n % CHECKPOINT_EVERY == 0 else ranks.persist()
-    return ranks.withColumn("n_steps", F.lit(n).cast("bigint"))
+        ranks, change = _write_step(G.edge_step(ranks.select("title", "rank"), edges), f"{root}/slot={n % 2}")
+    return ranks.select("title", "rank", F.lit(n).cast("bigint").alias("n_steps"))
 
 
-def _largest_change(before: DataFrame, after: DataFrame) -> float:
-    diff = after.alias("a").join(before.alias("b"), "title").select(
-        F.abs(F.col("a.rank") - F.col("b.rank")).alias("d")
-    )
-    value = diff.agg(F.max("d")).collect()[0][0]
-    return float(value) if value is not None else 0.0
+def _write_step(ranks: DataFrame, path: str) -> tuple[DataFrame, float]:
+    """Write a step's ranks and return them with the largest change, observed during the write."""
+    observed = Observation("step")
+    ranks.observe(observed, F.max("change").alias("largest")).write.mode("overwrite").parquet(path)
+    largest = observed.get.get("largest")
+    return ranks.sparkSession.read.parquet(path), float(largest) if largest is not None else 0.0
 
 
 def pagerank_boosted_word_search(spark: SparkSession, data_dir: str, words: str = DEFAULT_WORDS) -> DataFrame:

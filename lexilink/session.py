@@ -43,13 +43,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in reliable storage and return a DataFrame reading it.
+def cut_lineage(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and return a DataFrame reading it.
 
-    Reliable checkpoints survive the loss of an executor, unlike local ones.
+    The written table survives the loss of an executor, unlike a local
+    checkpoint, and is computed once (a reliable RDD checkpoint of an
+    uncached plan computes it twice). ``path`` names the table; by default it
+    is a fresh folder. An existing table at ``path`` is replaced.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    target = path or scratch_path(spark, "table")
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def local_path(path: str) -> str:
