@@ -50,8 +50,13 @@ def term_weights(counts: DataFrame, tf_col: str = "tf") -> DataFrame:
 
 
 def document_frequency(counts: DataFrame) -> DataFrame:
-    """``term, df``: the number of documents holding each term."""
-    return counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """``term, df``: the number of documents holding each term, from ``term, doc_name, tf`` rows.
+
+    Counting rows with ``tf > 0`` (every row) keeps ``tf`` in the plan, so this
+    branch and the weights branch share one shuffle of the term counts and the
+    corpus is tokenized once.
+    """
+    return counts.groupBy("term").agg(F.count(F.when(F.col("tf") > 0, 1)).alias("df"))
 
 
 def inverse_document_frequency(freq: DataFrame, n_docs: DataFrame, ratio: str = "floor") -> DataFrame:
@@ -134,22 +139,23 @@ def batch_search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     """``query_id, position, doc_name, score``: the ``k`` best documents of every logged query.
 
     Identical word sets are scored once: the log holds very frequent queries,
-    so queries are first reduced to their distinct sorted word lists, scored
-    against the index, cut to ``k`` per list and only then joined back to ids.
+    so queries are first reduced to their distinct sorted word lists, each
+    numbered with a dense id (so the scoring rows carry a number, not a list),
+    scored against the index, cut to ``k`` per list and only then joined back
+    to query ids.
     """
     asked = distinct_queries(queries).withColumn("key", F.array_sort("words"))
-    keys = asked.select("key").distinct()
-    key_words = keys.select("key", F.explode("key").alias("term"))
+    keys = with_position(asked.select("key").distinct(), F.col("key").asc(), name="key_id")
+    key_words = keys.select("key_id", F.explode("key").alias("term"))
     postings = index.select("term", "doc_name", "tfidf")
     scored = (
         key_words.join(postings, "term")
-        .groupBy("key", "doc_name")
+        .groupBy("key_id", "doc_name")
         .agg(F.sum("tfidf").alias("score"))
     )
-    best = top_k_per_group(scored, ["key"], k, tie_key("score").desc(), F.col("doc_name").asc())
-    return asked.select("query_id", "key").join(best, "key").select(
-        "query_id", "position", "doc_name", "score"
-    )
+    best = top_k_per_group(scored, ["key_id"], k, tie_key("score").desc(), F.col("doc_name").asc())
+    ids = asked.select("query_id", "key").join(keys, "key").select("query_id", "key_id")
+    return ids.join(best, "key_id").select("query_id", "position", "doc_name", "score")
 
 
 def postings(counts: DataFrame) -> DataFrame:
