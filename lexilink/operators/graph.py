@@ -69,14 +69,6 @@ def _new_rank() -> F.Column:
     return F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce(F.col("_received"), F.lit(0.0))
 
 
-def step(state: DataFrame) -> DataFrame:
-    """One step from any state, merged or not: ``title, links, rank`` with one row per title."""
-    merged = merge_rows(state)
-    received = _received(contributions(state))
-    stepped = merged.join(received, "title", "left").withColumn("rank", _new_rank())
-    return stepped.select("title", "links", "rank")
-
-
 def step_ranks(state: DataFrame) -> DataFrame:
     """One step from any state, keeping only ``title, rank`` (one row per title)."""
     titles = state.select("title").distinct()
@@ -84,23 +76,27 @@ def step_ranks(state: DataFrame) -> DataFrame:
     return titles.join(received, "title", "left").select("title", _new_rank().alias("rank"))
 
 
-def edges(merged: DataFrame) -> DataFrame:
-    """``src, dst, weight, own`` of a merged graph: repeated links collapsed, non-title targets dropped.
+def edges(state: DataFrame) -> DataFrame:
+    """``src, dst, weight, own``: the merged graph of a state, merged or not.
 
-    ``weight`` is the share of the source's rank that travels along the edge.
-    Every title also gets an ``own`` edge to itself of weight 0, so that each
-    title appears in a step's aggregate (with no separate join for titles that
-    nobody links to) and carries its previous rank into it.
+    Rows sharing a title pool their links; repeated links collapse into the
+    weight, the share of the source's rank that travels along the edge, and
+    links to targets that are not titles are dropped. No link list is ever
+    gathered: pairs come from exploding each row and the out-degree is a sum
+    of row sizes. Every title also gets an ``own`` edge to itself of weight 0,
+    so that each title appears in a step's aggregate (with no separate join for
+    titles that nobody links to) and carries its previous rank into it.
     """
-    links = merged.select(
-        F.col("title").alias("src"), F.size("links").alias("_degree"), F.explode("links").alias("dst")
+    titles = state.select("title").distinct()
+    degree = state.groupBy(F.col("title").alias("src")).agg(F.sum(F.size("links")).alias("_degree"))
+    pairs = state.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
+    kept = pairs.join(titles.withColumnRenamed("title", "dst"), "dst", "left_semi")
+    weighted = (
+        kept.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))
+        .join(degree, "src")
+        .select("src", "dst", (F.col("_n") / F.col("_degree")).alias("weight"), F.lit(False).alias("own"))
     )
-    titles = merged.select(F.col("title").alias("dst"))
-    kept = links.join(titles, "dst", "left_semi")
-    weighted = kept.groupBy("src", "dst").agg(
-        (F.count(F.lit(1)) / F.first("_degree")).alias("weight")
-    ).withColumn("own", F.lit(False))
-    own = merged.select(
+    own = titles.select(
         F.col("title").alias("src"), F.col("title").alias("dst"), F.lit(0.0).alias("weight"), F.lit(True).alias("own")
     )
     return weighted.unionByName(own)
@@ -136,13 +132,8 @@ def iterate(
     if first_step > steps:
         return state.groupBy("title").agg(F.first("rank").alias("rank"))
     keep = on_step or (lambda k, ranks: cut_lineage(ranks))
-    graph_edges = cut_lineage(edges(merge_rows(state)))
+    graph_edges = cut_lineage(edges(state))
     ranks = keep(first_step, step_ranks(state))
     for k in range(first_step + 1, steps + 1):
         ranks = keep(k, edge_step(ranks, graph_edges).select("title", "rank"))
     return ranks
-
-
-def attach_links(ranks: DataFrame, state: DataFrame) -> DataFrame:
-    """``title, links, rank``: merged links of ``state`` joined back to the ranks."""
-    return merge_rows(state).select("title", "links").join(ranks, "title")

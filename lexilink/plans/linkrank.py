@@ -57,7 +57,7 @@ def run_stored(state: DataFrame, store: str, steps: int = STEPS, stop_after: int
     if done is None:
         state.write.mode("overwrite").parquet(f"{store}/seed")
         seed = spark.read.parquet(f"{store}/seed")
-        G.edges(G.merge_rows(seed)).write.mode("overwrite").parquet(f"{store}/edges")
+        G.edges(seed).write.mode("overwrite").parquet(f"{store}/edges")
         ranks = _save(spark, store, 1, G.step_ranks(seed))
         current = 1
     else:
@@ -116,7 +116,7 @@ def pagerank_until_converged(
     state = seeded_state(dump_of(spark, data_dir))
     seed = state.groupBy("title").agg(F.max("rank").alias("_before"))
     root = scratch_path(spark, "link-rank-converge")
-    edges = cut_lineage(G.edges(G.merge_rows(state)), f"{root}/edges")
+    edges = cut_lineage(G.edges(state), f"{root}/edges")
     first = G.step_ranks(state).join(seed, "title").withColumn("change", F.abs(F.col("rank") - F.col("_before")))
     # Steps alternate between two slots; a step reads the slot the other one wrote.
     ranks, change = _write_step(first.select("title", "rank", "change"), f"{root}/slot=1")
@@ -165,8 +165,9 @@ def merge_duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """One step applied to the saved state, with each title's merged out-degree."""
-    stepped = G.step(state_of(spark, data_dir))
-    return stepped.select("title", "rank", F.size("links").cast("bigint").alias("out_degree"))
+    state = state_of(spark, data_dir)
+    degree = state.groupBy("title").agg(F.sum(F.size("links")).cast("bigint").alias("out_degree"))
+    return G.step_ranks(state).join(degree, "title").select("title", "rank", "out_degree")
 
 
 def pagerank_from_state(spark: SparkSession, data_dir: str, steps: int = STEPS, store: str | None = None) -> DataFrame:
