@@ -120,16 +120,23 @@ def doc_score_lines(df: DataFrame, name_col: str = "doc_name", value_col: str =
 
 
 def write_doc_scores(
-    ranked: DataFrame, path: str, name_col: str = "doc_name", value_col: str = "score", mode: str = "overwrite"
+    ranked: DataFrame,
+    path: str,
+    name_col: str = "doc_name",
+    value_col: str = "score",
+    mode: str = "overwrite",
+    single_file: bool = False,
 ) -> None:
     """Write ranked rows as ``name<TAB>score`` text in position order.
 
     The rows are range-sorted by position across part files, so reading the
-    parts in name order gives the lines in position order; no single task
-    holds the whole list.
+    parts in name order gives the lines in position order and no task holds
+    the whole list. ``single_file`` concatenates the sorted parts into one file
+    (``coalesce`` keeps their order); then one task writes every line, so it
+    suits lists bounded by the number of documents.
     """
-    lines = doc_score_lines(ranked, name_col, value_col)
-    lines.orderBy("position").select("line").write.mode(mode).text(path)
+    lines = doc_score_lines(ranked, name_col, value_col).orderBy("position").select("line")
+    (lines.coalesce(1) if single_file else lines).write.mode(mode).text(path)
 
 
 def write_postings(postings_lines: DataFrame, path: str, mode: str = "overwrite") -> None:
