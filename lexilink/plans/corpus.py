@@ -165,10 +165,10 @@ def unexportable_term_counts(counts: DataFrame) -> DataFrame:
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated vocabulary size (HyperLogLog++, 0.5% standard error) and the exact occurrence count."""
+    """Estimated vocabulary size (HyperLogLog++ with 2^15 registers, about 0.6% standard error) and the exact occurrence count."""
     tokens = lines_of(spark, data_dir).select(F.explode(R.terms("line")).alias("term"))
     return tokens.agg(
-        F.approx_count_distinct("term", rsd=0.005).alias("n_terms"),
+        F.approx_count_distinct("term", rsd=0.008).alias("n_terms"),
         F.count(F.lit(1)).alias("n_occurrences"),
     )
 
