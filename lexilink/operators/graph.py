@@ -40,17 +40,18 @@ def seed(nodes: DataFrame, n_lines: DataFrame) -> DataFrame:
     return with_n.withColumn("rank", F.lit(1.0) / F.col("n_lines")).drop("n_lines")
 
 
-def contributions(state: DataFrame) -> DataFrame:
+def contributions(state: DataFrame, float32: bool = False) -> DataFrame:
     """``title, pos, target, contribution``: the rank each row sends along each link.
 
-    The division happens after the explode, so rows without links never divide by zero.
+    The division happens after the explode, so rows without links never divide
+    by zero. ``float32`` rounds each contribution to a 32-bit float.
     """
     sent = state.select("title", "rank", F.size("links").alias("_degree"), F.posexplode("links").alias("pos", "target"))
     return sent.select(
         "title",
         F.col("pos").cast("bigint").alias("pos"),
         "target",
-        (F.col("rank") / F.col("_degree")).alias("contribution"),
+        _share(F.col("rank"), F.col("_degree"), float32).alias("contribution"),
     )
 
 
@@ -69,15 +70,15 @@ def _new_rank() -> F.Column:
     return F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce(F.col("_received"), F.lit(0.0))
 
 
-def step_ranks(state: DataFrame) -> DataFrame:
+def step_ranks(state: DataFrame, float32: bool = False) -> DataFrame:
     """One step from any state, keeping only ``title, rank`` (one row per title)."""
     titles = state.select("title").distinct()
-    received = _received(contributions(state))
+    received = _received(contributions(state, float32))
     return titles.join(received, "title", "left").select("title", _new_rank().alias("rank"))
 
 
 def edges(state: DataFrame) -> DataFrame:
-    """``src, dst, weight, own``: the merged graph of a state, merged or not.
+    """``src, dst, n, degree, weight, own``: the merged graph of a state, merged or not.
 
     Rows sharing a title pool their links; repeated links collapse into the
     weight, the share of the source's rank that travels along the edge, and
@@ -92,25 +93,40 @@ def edges(state: DataFrame) -> DataFrame:
     pairs = state.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
     kept = pairs.join(titles.withColumnRenamed("title", "dst"), "dst", "left_semi")
     weighted = (
-        kept.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))
-        .join(degree, "src")
-        .select("src", "dst", (F.col("_n") / F.col("_degree")).alias("weight"), F.lit(False).alias("own"))
+        kept.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+        .join(degree.withColumnRenamed("_degree", "degree"), "src")
+        .select("src", "dst", "n", "degree", (F.col("n") / F.col("degree")).alias("weight"), F.lit(False).alias("own"))
     )
     own = titles.select(
-        F.col("title").alias("src"), F.col("title").alias("dst"), F.lit(0.0).alias("weight"), F.lit(True).alias("own")
+        F.col("title").alias("src"),
+        F.col("title").alias("dst"),
+        F.lit(0).cast("bigint").alias("n"),
+        F.lit(1).cast("bigint").alias("degree"),
+        F.lit(0.0).alias("weight"),
+        F.lit(True).alias("own"),
     )
     return weighted.unionByName(own)
 
 
-def edge_step(ranks: DataFrame, graph_edges: DataFrame) -> DataFrame:
+def _share(rank: F.Column, degree: F.Column, float32: bool) -> F.Column:
+    share = rank / degree
+    return share.cast("float").cast("double") if float32 else share
+
+
+def edge_step(ranks: DataFrame, graph_edges: DataFrame, float32: bool = False) -> DataFrame:
     """One step over a merged graph: ``title, rank, change`` from ``title, rank`` and the edges.
 
     ``change`` is the absolute difference to the title's previous rank. The step
-    is one join and one aggregate keyed by the target title.
+    is one join and one aggregate keyed by the target title. With ``float32``
+    each occurrence's share ``rank / degree`` is rounded to a 32-bit float
+    before it is added, as states produced with single-precision shares were.
     """
     sent = graph_edges.join(ranks.withColumnRenamed("title", "src"), "src")
+    contribution = (
+        F.col("n") * _share(F.col("rank"), F.col("degree"), True) if float32 else F.col("rank") * F.col("weight")
+    )
     received = sent.groupBy(F.col("dst").alias("title")).agg(
-        F.sum(F.col("rank") * F.col("weight")).alias("_received"),
+        F.sum(contribution).alias("_received"),
         F.max(F.when(F.col("own"), F.col("rank"))).alias("_before"),
     )
     return received.select(
@@ -123,6 +139,7 @@ def iterate(
     steps: int,
     on_step: Callable[[int, DataFrame], DataFrame] | None = None,
     first_step: int = 1,
+    float32: bool = False,
 ) -> DataFrame:
     """Run steps ``first_step .. steps`` from ``state`` and return ``title, rank``.
 
@@ -133,7 +150,7 @@ def iterate(
         return state.groupBy("title").agg(F.first("rank").alias("rank"))
     keep = on_step or (lambda k, ranks: cut_lineage(ranks))
     graph_edges = cut_lineage(edges(state))
-    ranks = keep(first_step, step_ranks(state))
+    ranks = keep(first_step, step_ranks(state, float32))
     for k in range(first_step + 1, steps + 1):
-        ranks = keep(k, edge_step(ranks, graph_edges).select("title", "rank"))
+        ranks = keep(k, edge_step(ranks, graph_edges, float32).select("title", "rank"))
     return ranks

@@ -45,11 +45,14 @@ def last_finished_step(spark: SparkSession, store: str) -> tuple[int, int] | Non
     return (row[0]["step"], row[0]["slot"]) if row else None
 
 
-def run_stored(state: DataFrame, store: str, steps: int = STEPS, stop_after: int | None = None) -> DataFrame:
+def run_stored(
+    state: DataFrame, store: str, steps: int = STEPS, stop_after: int | None = None, float32: bool = False
+) -> DataFrame:
     """Iterate ``steps`` steps from ``state``, persisting every step under ``store``.
 
     A run that finds finished steps under ``store`` resumes after the last one.
     ``stop_after`` ends the run early after that step, as an interrupted run would.
+    ``float32`` rounds every contribution to a 32-bit float before it is added.
     Returns ``title, rank`` after the last step run.
     """
     spark = state.sparkSession
@@ -58,7 +61,7 @@ def run_stored(state: DataFrame, store: str, steps: int = STEPS, stop_after: int
         state.write.mode("overwrite").parquet(f"{store}/seed")
         seed = spark.read.parquet(f"{store}/seed")
         G.edges(seed).write.mode("overwrite").parquet(f"{store}/edges")
-        ranks = _save(spark, store, 1, G.step_ranks(seed))
+        ranks = _save(spark, store, 1, G.step_ranks(seed, float32))
         current = 1
     else:
         current, slot = done
@@ -66,7 +69,7 @@ def run_stored(state: DataFrame, store: str, steps: int = STEPS, stop_after: int
     edges = spark.read.parquet(f"{store}/edges")
     while current < steps and (stop_after is None or current < stop_after):
         current += 1
-        ranks = _save(spark, store, current, G.edge_step(ranks, edges).select("title", "rank"))
+        ranks = _save(spark, store, current, G.edge_step(ranks, edges, float32).select("title", "rank"))
     return ranks
 
 

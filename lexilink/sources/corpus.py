@@ -46,22 +46,22 @@ def corpus_size(files: DataFrame) -> DataFrame:
     return files.agg(F.count_distinct("path").alias("n_docs"))
 
 
-def read_corpus_directory(spark: SparkSession, path: str) -> DataFrame:
+def read_corpus_directory(spark: SparkSession, path: str, lower_names: bool = False) -> DataFrame:
     """Scan a folder tree of text files into ``path, doc_name, line`` rows.
 
     Lines split at CRLF, CR or LF. Files and folders whose names start with
     ``_`` or ``.`` are skipped by the scan. Names arrive URL-encoded from the
-    file index, so they are decoded back to the names as written.
+    file index, so they are decoded back to the names as written;
+    ``lower_names`` folds the document names to lower case.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(path)
     encoded = F.col("_metadata.file_path")
     decoded = F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
-    return text.select(_strip_scheme(decoded).alias("path"), F.col("value").alias("line")).withColumn(
-        "doc_name", base_name("path")
-    )
+    rows = text.select(_strip_scheme(decoded).alias("path"), F.col("value").alias("line"))
+    return rows.withColumn("doc_name", F.lower(base_name("path")) if lower_names else base_name("path"))
 
 
-def list_corpus_directory(spark: SparkSession, path: str) -> DataFrame:
+def list_corpus_directory(spark: SparkSession, path: str, lower_names: bool = False) -> DataFrame:
     """Every visible file of a folder tree, empty ones included: ``path, doc_name``.
 
     Readers give no rows for zero-byte files, so the list comes from the file
@@ -70,7 +70,7 @@ def list_corpus_directory(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
     rows = [(_strip_scheme_text(unquote(f)),) for f in files]
     listing = spark.createDataFrame(rows, FILE_SCHEME_LISTING)
-    return listing.withColumn("doc_name", base_name("path"))
+    return listing.withColumn("doc_name", F.lower(base_name("path")) if lower_names else base_name("path"))
 
 
 def _strip_scheme(c):
@@ -85,11 +85,11 @@ def _strip_scheme_text(p: str) -> str:
     return p
 
 
-def directory_summary(spark: SparkSession, path: str) -> DataFrame:
+def directory_summary(spark: SparkSession, path: str, lower_names: bool = False) -> DataFrame:
     """``doc_name, n_files, n_lines`` of a folder tree of text files, zero-byte files included."""
-    listing = list_corpus_directory(spark, path)
+    listing = list_corpus_directory(spark, path, lower_names)
     files = listing.groupBy("doc_name").agg(F.count(F.lit(1)).alias("n_files"))
-    lines = read_corpus_directory(spark, path).groupBy("doc_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    lines = read_corpus_directory(spark, path, lower_names).groupBy("doc_name").agg(F.count(F.lit(1)).alias("n_lines"))
     joined = files.join(lines, "doc_name", "full_outer")
     return joined.select(
         "doc_name",

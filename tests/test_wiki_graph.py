@@ -101,3 +101,11 @@ def test_audit_classes(spark):
     lines = ["", "  ", "<siteinfo>", "<title>A</title><id>1</id>", "<title>B</title><ns>0</ns><id>2</id>"]
     got = [r.status for r in K.audit(_dump(spark, lines)).orderBy("byte_pos").collect()]
     assert got == ["blank", "blank", "no_title", "ok", "no_id"]
+
+
+def test_single_precision_shares_stay_close_to_doubles(spark):
+    state = seeded_state(_dump(spark, DUMP))
+    doubles = {r.title: r.rank for r in G.iterate(state, 10).collect()}
+    singles = {r.title: r.rank for r in G.iterate(state, 10, float32=True).collect()}
+    assert singles == pytest.approx(doubles, rel=1e-6)
+    assert singles != doubles
