@@ -79,5 +79,11 @@ def python_query_words(query: str | None) -> list[str]:
     return list(seen)
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour holding a timestamp, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(ts))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

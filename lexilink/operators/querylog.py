@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexilink.functions.text import query_words
+from lexilink.functions.text import query_words, utc_hour
 from lexilink.operators.ranking import top_k
 
 
@@ -21,7 +21,7 @@ def unique_queries(queries: DataFrame) -> DataFrame:
 
 def hourly_volume(queries: DataFrame) -> DataFrame:
     """``hour, n_queries, n_users, n_blank`` per UTC hour of ``asked_at``."""
-    rows = unique_queries(queries).withColumn("hour", F.date_trunc("hour", "asked_at"))
+    rows = unique_queries(queries).withColumn("hour", utc_hour("asked_at"))
     blank = F.col("query").isNull() | F.col("query").rlike("^ *$")
     return rows.groupBy("hour").agg(
         F.count(F.lit(1)).alias("n_queries"),

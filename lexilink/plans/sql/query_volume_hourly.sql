@@ -1,6 +1,6 @@
 -- Hourly distinct queries, users and blanks.
 -- Reference result in DuckDB SQL over the tables registered as views.
 WITH q AS (SELECT DISTINCT query_id, user_id, query, asked_at FROM search_queries)
-SELECT date_trunc('hour', asked_at) AS hour, count(*) AS n_queries, count(DISTINCT user_id) AS n_users,
+SELECT to_timestamp(floor(epoch(asked_at))::BIGINT // 3600 * 3600) AS hour, count(*) AS n_queries, count(DISTINCT user_id) AS n_users,
        count(*) FILTER (WHERE query IS NULL OR regexp_matches(query, '^ *$')) AS n_blank
 FROM q GROUP BY 1

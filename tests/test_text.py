@@ -94,3 +94,16 @@ def test_java_double_is_shortest_round_trip(spark):
 @pytest.mark.parametrize("value,text", [(1e-4, "1.0E-4"), (0.4771212547196624, "0.4771212547196624"), (2.0, "2.0"), (1e23, "1.0E23")])
 def test_java_double_examples(spark, value, text):
     assert spark.createDataFrame([(value,)], "v double").select(java_double("v")).first()[0] == text
+
+
+def test_utc_hour_ignores_the_session_time_zone(spark):
+    from lexilink.functions.text import utc_hour
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.sql("SELECT timestamp_seconds(1767228300) AS t")  # 2026-01-01 00:45 UTC
+        got = df.select(F.unix_seconds(utc_hour("t")).alias("h")).first().h
+        assert got == 1767225600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
