@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexilink.functions.text import python_query_words
 from lexilink.operators import retrieval as R
-from lexilink.operators.ranking import with_position
 from lexilink.session import load_table, scratch_path
 from lexilink.sources import stored as S
 
@@ -57,6 +55,3 @@ def load_rank_state_file(spark: SparkSession, data_dir: str, path: str | None =
     S.write_state(load_table(spark, data_dir, "rank_state"), target)
     return S.read_state(spark, target)
 
-
-def ranked_with_position(hits: DataFrame) -> DataFrame:
-    return with_position(hits, F.col("score").desc(), F.col("doc_name").asc())

@@ -85,3 +85,31 @@ def test_rank_export_and_seeded_graph(spark, sf0001, scratch):
     assert result["lines"] == linkrank.rank_wiki_dump(spark, sf0001).count()
     seeded = exports.store_seeded_graph(spark, sf0001, f"{scratch}/seed")
     assert seeded["rows"] == linkrank.wiki_link_graph(spark, sf0001).count()
+
+
+def test_other_exports(spark, sf0001, scratch):
+    tf = exports.export_term_frequency(spark, sf0001, f"{scratch}/tf")
+    assert tf["lines"] == corpus.term_frequency(spark, sf0001).count()
+    hits = exports.store_parsed_hits(spark, sf0001, f"{scratch}/hits")
+    total = spark.read.parquet(os.path.join(sf0001, "hit_lines.parquet")).count()
+    assert hits["rows"] + hits["quarantined"] == total
+    postings = exports.export_wiki_postings(spark, sf0001, f"{scratch}/postings")
+    assert postings["lines"] == wiki.wiki_inverted_index(spark, sf0001).count()
+    ranks = exports.export_sorted_page_ranks(spark, sf0001, f"{scratch}/ranks")
+    assert ranks["lines"] == spark.read.parquet(os.path.join(sf0001, "rank_state.parquet")).count()
+    problems = exports.store_corpus_problems(spark, sf0001, f"{scratch}/problems")
+    assert problems["quarantined"] > 0
+    refreshed = exports.store_refreshed_index(spark, sf0001, f"{scratch}/refreshed")
+    assert refreshed["index"] > 0
+    state = exports.export_rank_state(spark, sf0001, f"{scratch}/state")
+    assert state["rows"] == ranks["lines"]
+
+
+def test_written_term_scores_read_back(spark, scratch):
+    from lexilink.sources import stored as S
+
+    rows = [("#", "a.txt", 1.0), ("#####", "a.txt", 1e-4), ("x y", "b c.md", 0.4771212547196624)]
+    df = spark.createDataFrame(rows, "term string, doc_name string, wf double")
+    S.write_term_scores(df, f"{scratch}/w", "wf")
+    back = S.parse_term_scores(S.read_text_lines(spark, f"{scratch}/w")).collect()
+    assert sorted((r.term, r.doc_name, r.value) for r in back) == sorted(rows)

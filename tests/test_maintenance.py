@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
 from lexilink.operators import changes as C
 from lexilink.operators.validation import problem_paths

@@ -7,7 +7,6 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from lexilink.sources import stored as S
 
