@@ -4,13 +4,13 @@ A stored run keeps, under one folder:
 
 * ``seed`` - the seeded node rows ``title, links, rank`` (written once);
 * ``edges`` - the merged, weighted edge table the steps read (written once);
-* ``ranks/slot=0`` and ``ranks/slot=1`` - the ranks after the last two steps;
-* ``progress`` - one appended row per finished step: ``step, slot``.
+* ``ranks/slot=0`` and ``ranks/slot=1`` - ``title, rank, step`` after the last
+  two steps; a step overwrites the slot the step before did not use.
 
-A step's ranks are written to the slot the previous step did not use, and its
-progress row is appended only after that write has finished, so a resumed run
-reads only complete states and the state of the step before is never
-overwritten while it is still the latest one.
+Only a committed write leaves data files, so the largest ``step`` found in the
+slots always belongs to a complete state: a resumed run never reads a partly
+written one, and the state of the step before stays intact while the next is
+written.
 """
 
 from __future__ import annotations
@@ -38,10 +38,10 @@ def seeded_state(dump: DataFrame) -> DataFrame:
 def last_finished_step(spark: SparkSession, store: str) -> tuple[int, int] | None:
     """``(step, slot)`` of the last step whose ranks were completely written, if any."""
     try:
-        progress = spark.read.parquet(f"{store}/progress")
+        written = spark.read.parquet(f"{store}/ranks")
     except AnalysisException:
         return None
-    row = progress.orderBy(F.col("step").desc()).limit(1).collect()
+    row = written.groupBy("slot").agg(F.max("step").alias("step")).orderBy(F.col("step").desc()).limit(1).collect()
     return (row[0]["step"], row[0]["slot"]) if row else None
 
 
@@ -65,7 +65,7 @@ def run_stored(
         current = 1
     else:
         current, slot = done
-        ranks = spark.read.parquet(f"{store}/ranks/slot={slot}")
+        ranks = spark.read.parquet(f"{store}/ranks/slot={slot}").select("title", "rank")
     edges = spark.read.parquet(f"{store}/edges")
     while current < steps and (stop_after is None or current < stop_after):
         current += 1
@@ -74,12 +74,9 @@ def run_stored(
 
 
 def _save(spark: SparkSession, store: str, step: int, ranks: DataFrame) -> DataFrame:
-    slot = step % 2
-    path = f"{store}/ranks/slot={slot}"
-    ranks.write.mode("overwrite").parquet(path)
-    marker = spark.createDataFrame([(step, slot)], "step int, slot int")
-    marker.coalesce(1).write.mode("append").parquet(f"{store}/progress")
-    return spark.read.parquet(path)
+    path = f"{store}/ranks/slot={step % 2}"
+    ranks.withColumn("step", F.lit(step)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("title", "rank")
 
 
 def wiki_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,8 +83,8 @@ def test_stored_run_resumes_to_the_same_ranks(spark, scratch):
     assert partial == pytest.approx(_ranks(spark, DUMP, 4))
     resumed = {r.title: r.rank for r in run_stored(state, store, 10).collect()}
     assert resumed == pytest.approx(_ranks(spark, DUMP, 10))
-    steps = sorted(r.step for r in spark.read.parquet(f"{store}/progress").collect())
-    assert steps == list(range(1, 11))
+    written = {r.slot: r.step for r in spark.read.parquet(f"{store}/ranks").select("slot", "step").distinct().collect()}
+    assert written == {0: 10, 1: 9}
 
 
 def test_contributions_sum_to_rank(spark):
