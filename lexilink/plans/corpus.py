@@ -14,13 +14,12 @@ from lexilink.functions.text import base_name, is_hidden
 from lexilink.operators import retrieval as R
 from lexilink.operators import similarity as S
 from lexilink.operators.ranking import top_k, top_k_per_group
+from lexilink.operators.validation import UNEXPORTABLE_NAME
 from lexilink.session import load_table
 from lexilink.sources.corpus import corpus_lines, corpus_paths, corpus_size as count_paths
 
 DEFAULT_QUERY = "the eran shen"
 
-# Document names that the ``term#####document<TAB>value`` layout cannot carry.
-UNEXPORTABLE_NAME = r"^#|#####|[\t\r\n]"
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
