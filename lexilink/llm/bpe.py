@@ -38,6 +38,7 @@ SHARED_START = 6
 SHARED_END = 6
 #: Stands for the word-end suffix, as part of a word's last symbol.
 WORD_END = "\n"
+PRINTABLE = re.compile(rb"[!-~]+").fullmatch
 
 
 class TokenAutomaton:
@@ -49,8 +50,11 @@ class TokenAutomaton:
             ends = bool(suffix) and token.endswith(suffix)
             self.ids[token[: -len(suffix)] + WORD_END if ends else token] = number
         self.suffix = suffix
-        self.cut: dict[tuple[int, int], int] = {}
-        self.copied: dict[int, tuple[int, int, int]] = {}
+        self.size = max(vocabulary.values()) + 1
+        #: Merge step that cut the arc from a state for a token, by state * size + token.
+        self.cut: dict[int, int] = {}
+        #: Of each token: the step that made it, whose incoming and whose outgoing arcs it copied.
+        self.made, self.into, self.out_of = [-1] * self.size, [-1] * self.size, [-1] * self.size
         self.steps = 0
         self.reached = {i for t, i in self.ids.items() if len(t.removesuffix(WORD_END)) <= 1}
         for left, right in merges:
@@ -71,26 +75,25 @@ class TokenAutomaton:
         if merged in self.reached:
             raise ValueError(f"two merges make token {merged}")
         self.reached.add(merged)
-        self.cut[left, right] = self.steps
-        self.copied[merged] = (self.steps, left, right)
+        self.cut[left * self.size + right] = self.steps
+        self.made[merged], self.into[merged], self.out_of[merged] = self.steps, left, right
         self.steps += 1
 
     def _follows(self, state: int, token: int) -> bool:
         """Whether the automaton has an arc from ``state`` for ``token``."""
+        size, cut, made, into, out_of = self.size, self.cut, self.made, self.into, self.out_of
         before = self.steps  # arcs as they stood after this many merges
-        while True:
-            if self.cut.get((state, token), before) < before:
-                return False
-            made_state, _, out_of = self.copied.get(state, (-1, 0, 0))
-            made_token, into, _ = self.copied.get(token, (-1, 0, 0))
-            if made_state < 0 and made_token < 0:
+        while cut.get(state * size + token, before) >= before:
+            made_state, made_token = made[state], made[token]
+            if made_state > made_token:
+                before, state = made_state, out_of[state]
+            elif made_token > made_state:
+                before, token = made_token + 1, into[token]
+            elif made_state < 0:
                 return True
-            if made_state >= made_token:
-                # Arcs out of the new state were copied before this step's cut.
-                before, state = made_state, out_of
-                token = into if made_state == made_token else token
-            else:
-                before, token = made_token + 1, into
+            else:  # a new state's arcs were copied before its merge cut one
+                before, state, token = made_state, out_of[state], into[token]
+        return False
 
     def _finish(self, state: int, text: str) -> tuple[int, ...] | None:
         """The path from ``state`` through the last characters of a word, or None if there is none."""
@@ -165,6 +168,7 @@ class WordCodec:
         merges = [m.split(" ") if isinstance(m, str) else m for m in bpe["merges"]]
         self.automaton = TokenAutomaton(bpe["vocab"], merges, bpe["end_of_word_suffix"])
         self.labels = {i: token for token, i in (bpe["vocab"] | self.special).items()}
+        self.marks = {token.encode()[0] for token in self.special}
         self.ascii_words = ascii_splitter(model)
         self.known: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
@@ -214,7 +218,7 @@ class WordCodec:
             self.automaton.begun.clear()
         new = set(chunks).difference(known)
         if self.ascii_words:
-            plain = [c for c in new if c.isascii() and b"<" not in c]
+            plain = [c for c in new if PRINTABLE(c) and not self.marks.intersection(c)]
             for chunk in plain:
                 known[chunk] = b"".join(map(self._word, self.ascii_words(chunk.decode().lower())))
             new.difference_update(plain)
