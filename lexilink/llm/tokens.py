@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from lexilink.llm.rows import map_rows
 
 #: Word pieces whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 #: A word with the ASCII white space before it; no token reaches over the start of one.
 PIECES = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+").findall
 OTHER_SPACE = re.compile("[\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]").search
