@@ -69,14 +69,16 @@ def template_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     return named.join(recurring.select("template"), "template").select("doc_id", "place", "template")
 
 
-def drop_template_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_template_lines(documents: DataFrame, keep: tuple[str, ...] = (), id_col: str = "doc_id",
+                        text_col: str = "text") -> DataFrame:
     """Documents without their boilerplate lines.
 
     Returns doc_id, text, n_lines and n_dropped for every document; a text made
     of such lines only becomes empty, a null text stays null and has no lines.
-    The id must be unique and not null; other columns are not read.
+    The id must be unique and not null. Columns named in ``keep`` come along,
+    others are not read.
     """
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *keep)
     dropped = template_lines(texts).groupBy("doc_id").agg(F.collect_set("place").alias("dropped"))
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("dropped", i)), "\n")
@@ -85,6 +87,7 @@ def drop_template_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        *keep,
     )
 
 

@@ -125,19 +125,20 @@ def _near(marks: np.ndarray, before: int, after: int) -> np.ndarray:
     return sums[np.minimum(at + after + 1, len(marks))] > sums[np.maximum(at - before, 0)]
 
 
-def remove_repeats(documents: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = WINDOW, keep: tuple[str, ...] = (), id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
     """Cut every word that lies in a window found anywhere else, in the same document or another.
 
     Words are runs of anything but ASCII white space and are compared as they
     are. Windows are judged on the input. Returns doc_id, text (a null stays
     null), n_words and n_removed; the white space before a cut stays. Documents
     with fewer words than a window are unchanged. The id must be unique and not
-    null; other columns are not read.
+    null. Columns named in ``keep`` come along, others are not read.
     """
     anchor = window - PERIOD + 1
     if anchor < 1:
         raise ValueError(f"a window needs at least {PERIOD} words")
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *keep)
     characters = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     groups = max(LEAST_GROUPS, characters // 6 // GROUP_HASHES)
     cover = np.isin(np.arange(PERIOD), COVER)
@@ -149,12 +150,12 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, id_col: str = "do
 
     def windows(row: tuple) -> tuple[int, np.ndarray, np.ndarray]:
         hashes = run_hashes(word_hashes(split_words(row[1])), window)
-        marks = _near(_marked(row[2], len(hashes) + PERIOD - 1), 0, PERIOD - 1)[: len(hashes)]
+        marks = _near(_marked(row[-1], len(hashes) + PERIOD - 1), 0, PERIOD - 1)[: len(hashes)]
         positions = np.flatnonzero(marks)
         return row[0], positions, hashes[positions]
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, positions in rows:
+        for doc_id, text, *others, positions in rows:
             n = len(split_words(text))
             removed = np.zeros(n, bool)
             if positions:
@@ -165,14 +166,14 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, id_col: str = "do
                     kept.append(text[start : spans[first][0]])
                     start = spans[last][0] if last < n else spans[-1][1]
                 text = "".join([*kept, text[start:]])
-            yield doc_id, text, n, int(removed.sum())
+            yield doc_id, text, n, int(removed.sum()), *others
 
-    # Both joins read this one exchange of the texts.
+    # Both joins read this one exchange of the texts, so neither may leave out columns.
     keyed = texts.repartition("doc_id")
-    candidates = keyed.join(_repeats(texts, anchors, groups), "doc_id")
-    repeats = _repeats(candidates.select("doc_id", "text", "positions"), windows, groups)
-    joined = keyed.join(repeats, "doc_id", "left").select("doc_id", "text", "positions")
-    return map_rows(joined, cut, "doc_id long, text string, n_words long, n_removed long")
+    found = _repeats(texts.select("doc_id", "text"), anchors, groups)
+    repeats = _repeats(keyed.join(found, "doc_id"), windows, groups)
+    kinds = "".join(f", `{c.name}` {c.dataType.simpleString()}" for c in texts.schema[2:])
+    return map_rows(keyed.join(repeats, "doc_id", "left"), cut, "doc_id long, text string, n_words long, n_removed long" + kinds)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
