@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lexilink.session import cut_lineage
+from lexilink.session import cut_lineage, drop_scratch, scratch_path
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,8 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     many neighbours is reduced to a minimum before the shuffle, and each round
     is stored in the shared checkpoint folder.
     """
+    spark, path = edges.sparkSession, scratch_path(edges.sparkSession, "links")
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = cut_lineage(links.filter("a != b and a is not null and b is not null").distinct())
+    links = cut_lineage(links.filter("a != b and a is not null and b is not null").distinct(), path)
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -31,10 +32,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smaller = hung.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
         )).alias("e")).select("e.a", "e.b").filter("a != b").distinct()
-        seen = Observation()
+        seen, used, path = Observation(), path, scratch_path(spark, "links")
         links = cut_lineage(smaller.observe(
             seen, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.lit(0)).alias("digest")
-        ))
+        ), path)
+        drop_scratch(spark, used)
         after = (seen.get["n"], seen.get["digest"])
         if after == before:
             break

@@ -38,9 +38,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+#: Scratch folders named by this process and not dropped yet.
+_SCRATCH: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    _SCRATCH.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that no plan reads any more; only those that this process has named."""
+    if path not in _SCRATCH:
+        raise ValueError(f"not a scratch folder of this process: {path}")
+    _SCRATCH.discard(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def cut_lineage(df: DataFrame, path: str | None = None) -> DataFrame:
