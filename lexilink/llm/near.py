@@ -9,8 +9,8 @@ sets of similarity 0.8, 8 of 40 values differ on average; the chance that
 every chunk has two errors or more is below 1 in 40,000.
 
 Sets that are equal are merged before the join, so exact copies cost nothing.
-Under each key all sets are first compared with the smallest one. What this
-links is merged, and only pairs that are still in different groups are left,
+Under the keys of the first chunks all sets are compared with the smallest one.
+What this links is merged, the other keys follow, and only pairs that are still in different groups are left,
 so a large group of near copies is never expanded into all its pairs. Every
 link is confirmed on the full shingle sets.
 """
@@ -29,6 +29,8 @@ from lexilink.operators.components import connected_components
 from lexilink.session import cut_lineage, load_table
 
 CHUNKS, VALUES, BITS = 8, 5, 16
+#: Chunks of the first round; it merges most of each large group before the other keys are looked at.
+FIRST_CHUNKS = 2
 #: Pairs for each set in a key's group up to which all remaining pairs are compared at once.
 PAIRS_PER_SET = 4
 _RNG = np.random.default_rng(20240229)
@@ -100,7 +102,7 @@ def near_groups(documents: DataFrame, size: int = 5, percent: int = 80, id_col:
     same = ["n_shingles", "sum_a", "sum_b"]
     filled = signed.filter("n_shingles > 0")
     first = filled.groupBy(*same).agg(F.min_by("keys", "doc_id").alias("keys"), F.min("doc_id").alias("doc_id"))
-    entries = first.select("doc_id", F.explode("keys").alias("key"))
+    entries = first.select("doc_id", F.posexplode("keys").alias("place", "key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low")).filter("n > 1")
     entries = cut_lineage(entries.join(shared.select("key"), "key"))
     members = entries.select("doc_id").distinct()
@@ -117,7 +119,9 @@ def near_groups(documents: DataFrame, size: int = 5, percent: int = 80, id_col:
         # A key is done once all its sets are in one group.
         grouped = entries if groups is None else entries.join(groups, "doc_id", "left")
         label = F.col("doc_id") if groups is None else F.coalesce("component", "doc_id")
-        grouped = grouped.select("key", "doc_id", label.alias("group"))
+        grouped = grouped.select("key", "doc_id", "place", label.alias("group"))
+        if groups is None:
+            grouped = grouped.filter(F.col("place") < FIRST_CHUNKS * VALUES)
         sizes = grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"))
         open_keys = sizes.groupBy("key").agg(
             F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.min_by("group", "low").alias("low_group"),
@@ -125,7 +129,7 @@ def near_groups(documents: DataFrame, size: int = 5, percent: int = 80, id_col:
         ).filter("n_groups > 1")
         open_keys = cut_lineage(open_keys)
         pairs = open_keys.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
-        if not pairs:
+        if not pairs and groups is not None:
             break
         rest = grouped.join(open_keys.select("key", "low", "low_group"), "key")
         last = groups is not None and pairs <= PAIRS_PER_SET * CHUNKS * VALUES * n_sets
@@ -134,16 +138,16 @@ def near_groups(documents: DataFrame, size: int = 5, percent: int = 80, id_col:
             found = rest.select("key", F.col("doc_id").alias("a"), "group").join(other, "key").filter("a < b and group != other")
         else:
             found = rest.filter("group != low_group").select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
-            entries = cut_lineage(rest.filter("doc_id != low").select("key", "doc_id"))
+            if groups is not None:
+                entries = cut_lineage(rest.filter("doc_id != low").select("key", "doc_id", "place"))
         new = _confirmed(found.select("a", "b").distinct(), sets, percent)
         links = cut_lineage(new if links is None else links.unionByName(new))
         groups = connected_components(links).withColumnRenamed("vertex", "doc_id")
         if last:
             break
     classes = first.select(*same, F.col("doc_id").alias("low"))
-    if groups is not None:
-        classes = classes.join(groups.withColumnRenamed("doc_id", "low"), "low", "left")
-        classes = classes.select(*same, F.coalesce("component", "low").alias("low"))
+    classes = classes.join(groups.withColumnRenamed("doc_id", "low"), "low", "left")
+    classes = classes.select(*same, F.coalesce("component", "low").alias("low"))
     named = signed.select("doc_id", *same).join(classes, same, "left")
     return named.select("doc_id", "n_shingles", F.coalesce("low", "doc_id").alias("component_id"))
 
