@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from lexilink.session import cut_lineage, load_table
 
 #: Leading tokens that lead to a leaf, fewest constant words of a template, their least share of what isn't a number.
-DEPTH, LEAST_TOKENS, CONSTANT_SHARE = 2, 3, 0.7
+DEPTH, LEAST_TOKENS, CONSTANT_SHARE = 3, 3, 0.7
 #: Surroundings in which a template must recur, and the least number of them for each distinct text.
 SURROUNDINGS, SURROUNDINGS_PER_TEXT = 8, 0.5
 FIELD = "<*>"
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Lines with their place, surroundings, tokens and leaf."""
-    split = F.split("text", "\n")
+    """Lines with their place, surroundings and leaf; blanks count the tokens and digits are left out here."""
     around = F.transform(
         F.col("lines"),
         lambda line, i: F.struct(
@@ -33,12 +32,11 @@ def _lines(texts: DataFrame) -> DataFrame:
             F.xxhash64(F.get("lines", i - 1), F.get("lines", i + 1)).alias("around"),
         ),
     )
-    lines = texts.select("doc_id", F.xxhash64("text").alias("copy"), split.alias("lines"))
+    lines = texts.select("doc_id", F.xxhash64("text").alias("copy"), F.split("text", "\n").alias("lines"))
     lines = lines.select("doc_id", "copy", F.explode(around).alias("l")).select("doc_id", "copy", "l.*")
-    plain = F.trim(F.regexp_replace(F.regexp_replace("line", r"\S*\d\S*", FIELD), r"\s+", " "))
-    lines = lines.select("doc_id", "copy", "place", "around", F.split(plain, " ").alias("tokens"))
-    lines = lines.filter(F.size("tokens") >= LEAST_TOKENS)
-    return lines.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)))
+    blanks = F.length("line") - F.length(F.translate("line", " ", ""))
+    leading = F.substring_index(F.translate("line", "0123456789", ""), " ", DEPTH)
+    return lines.filter(blanks >= LEAST_TOKENS - 1).withColumn("leaf", F.xxhash64(blanks, leading))
 
 
 def _recurring(lines: DataFrame, key: str) -> DataFrame:
@@ -53,8 +51,9 @@ def template_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """The boilerplate lines of a corpus: doc_id, ``place`` (from 0) and ``template``."""
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     lines = _lines(texts)
-    busy = lines.join(_recurring(lines, "leaf").select("leaf"), "leaf")
-    busy = cut_lineage(busy)
+    busy = cut_lineage(lines.join(_recurring(lines, "leaf").select("leaf"), "leaf"))
+    tokens = F.split(F.regexp_replace("line", r"\S*\d\S*", FIELD), " ")
+    busy = busy.select("leaf", "doc_id", "place", "around", "copy", tokens.alias("tokens"))
     tokens = busy.select("leaf", "doc_id", "place", "around", "copy", F.posexplode("tokens").alias("at", "token"))
     spot = ["leaf", "at", "token"]
     constant = tokens.select(*spot, "around").distinct().groupBy(*spot).agg(F.count(F.lit(1)).alias("n"))

@@ -14,7 +14,7 @@ def test_templates(spark):
     for i in range(60):
         body = [prose(), prose(), prose()]
         clean[i] = "\n".join(body)
-        notice = ["All rights reserved worldwide today", f"Posted on day {i} by {prose().split()[0]} in the news section", f"Page 17 of {i} pages"][i % 3]
+        notice = ["All rights reserved worldwide today", f"Posted on the day {i} by {prose().split()[0]} in the news section", f"Page 17 of {i} pages"][i % 3]
         body.insert(rng.randint(0, 3), notice)
         rows.append((i, "\n".join(body), 0))
     copied = "\n".join([prose(), "one line that only copies share", prose()])
