@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Patterns of the dump's markup (shortest matches, scanned left to right).
-TITLE_PATTERN = r"<title>(.*?)</title>"
-PAGE_ID_PATTERN = r"<title>.*?</title> *<id>(.*?)</id>"
-BODY_PATTERN = r"<text.*?>(.*?)</text>"
-LINK_PATTERN = r"\[\[(.*?)\]\]"
+# Patterns of the dump's markup (shortest matches, scanned left to right); a dot is any
+# character, since Unicode line separators occur inside elements.
+TITLE_PATTERN = r"(?s)<title>(.*?)</title>"
+PAGE_ID_PATTERN = r"(?s)<title>.*?</title> *<id>(.*?)</id>"
+BODY_PATTERN = r"(?s)<text.*?>(.*?)</text>"
+LINK_PATTERN = r"(?s)\[\[(.*?)\]\]"
 # Words of the page index: runs of ASCII letters, case kept.
 ALPHA_WORD_PATTERN = r"[A-Za-z]+"
 # A page id is a decimal integer with an optional sign.

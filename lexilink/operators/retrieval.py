@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexilink.functions.text import python_query_words, query_words, terms
-from lexilink.operators.ranking import top_k_per_group, with_position
+from lexilink.operators.ranking import top_k, top_k_per_group, with_position
 
 
 def tokenize(lines: DataFrame, keep: Sequence[str], text_col: str = "line") -> DataFrame:
@@ -111,21 +111,23 @@ def search(
     return matched.groupBy(F.col(doc_col).alias("doc_name")).agg(F.sum(value_col).alias("score"))
 
 
-def tie_key(value: Column | str) -> Column:
-    """Ordering key of a summed score: rounded to 9 decimals so that sums equal in
+def tie_key(value: Column | str, decimals: int = 9) -> Column:
+    """Ordering key of a summed score: rounded to ``decimals`` so that sums equal in
     exact arithmetic, which can differ in the last bit with summation order, tie."""
-    return F.round(F.col(value) if isinstance(value, str) else value, 9)
+    return F.round(F.col(value) if isinstance(value, str) else value, decimals)
 
 
-def rank_hits(hits: DataFrame, summed: bool = True) -> DataFrame:
+def rank_hits(hits: DataFrame, summed: bool = True, k: int | None = None) -> DataFrame:
     """``position, doc_name, score``: one row per document, best score first, ties by name.
 
     ``summed`` marks scores that are sums, whose ties are judged on ``tie_key``;
-    stored scores are compared exactly.
+    stored scores are compared exactly. With ``k`` only the first rows are found,
+    without sorting the others.
     """
     best = hits.groupBy("doc_name").agg(F.max("score").alias("score"))
     key = tie_key("score") if summed else F.col("score")
-    ranked = with_position(best, key.desc(), F.col("doc_name").asc())
+    order = key.desc(), F.col("doc_name").asc()
+    ranked = with_position(best, *order) if k is None else top_k(best, k, *order)
     return ranked.select("position", "doc_name", "score")
 
 

@@ -118,7 +118,7 @@ def export_rank_state(spark: SparkSession, data_dir: str, out: str) -> dict:
 def rank_and_export_dump(spark: SparkSession, data_dir: str, out: str, steps: int = linkrank.STEPS) -> dict:
     """Rank the dump with a stored run under ``out/run`` and write ``title<TAB>rank`` lines to ``out/ranks``."""
     ranks = linkrank.rank_dump(spark, data_dir, steps, store=f"{out}/run")
-    ranked = with_position(ranks, R.tie_key("rank").desc(), F.col("title").asc())
+    ranked = with_position(ranks, R.tie_key("rank", 12).desc(), F.col("title").asc())
     S.write_doc_scores(ranked, f"{out}/ranks", name_col="title", value_col="rank")
     return {"lines": _rows(spark, f"{out}/ranks", "text")}
 

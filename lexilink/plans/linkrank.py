@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from lexilink.operators import graph as G
 from lexilink.operators import wiki as K
@@ -25,6 +24,7 @@ from lexilink.operators.ranking import with_position
 from lexilink.operators.retrieval import tie_key
 from lexilink.plans.wiki import DEFAULT_WORDS, dump_of, word_matches
 from lexilink.session import cut_lineage, load_table, scratch_path
+from lexilink.sources.versions import committed, version_path
 
 STEPS = 10
 
@@ -37,12 +37,12 @@ def seeded_state(dump: DataFrame) -> DataFrame:
 
 def last_finished_step(spark: SparkSession, store: str) -> tuple[int, int] | None:
     """``(step, slot)`` of the last step whose ranks were completely written, if any."""
-    try:
-        written = spark.read.parquet(f"{store}/ranks")
-    except AnalysisException:
-        return None
-    row = written.groupBy("slot").agg(F.max("step").alias("step")).orderBy(F.col("step").desc()).limit(1).collect()
-    return (row[0]["step"], row[0]["slot"]) if row else None
+    found = []
+    for name in committed(spark, f"{store}/ranks"):
+        row = spark.read.parquet(version_path(f"{store}/ranks", name)).select("step").first()
+        if row:
+            found.append((row.step, int(name.removeprefix("slot="))))
+    return max(found, default=None)
 
 
 def run_stored(
@@ -93,7 +93,7 @@ def rank_dump(spark: SparkSession, data_dir: str, steps: int = STEPS, store: str
 def rank_wiki_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node title ranked by ten steps of the link-rank iteration."""
     ranks = rank_dump(spark, data_dir)
-    return with_position(ranks, tie_key("rank").desc(), F.col("title").asc()).select("position", "title", "rank")
+    return with_position(ranks, tie_key("rank", 12).desc(), F.col("title").asc()).select("position", "title", "rank")
 
 
 def pagerank_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def pagerank_boosted_word_search(spark: SparkSession, data_dir: str, words: str
     matches = word_matches(dump, wanted)
     ranks = rank_dump(spark, data_dir)
     joined = matches.join(ranks, "title", "left")
-    ranked = with_position(joined, tie_key("rank").desc_nulls_last(), F.col("page_id").asc())
+    ranked = with_position(joined, tie_key("rank", 12).desc_nulls_last(), F.col("page_id").asc())
     return ranked.select("position", "page_id", "title", "rank")
 
 
@@ -175,6 +175,11 @@ def pagerank_from_state(spark: SparkSession, data_dir: str, steps: int = STEPS,
     return run_stored(state_of(spark, data_dir), store or scratch_path(spark, "link-rank-state"), steps)
 
 
+def pagerank_float32(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten more steps from the saved state with each contribution rounded to a 32-bit float."""
+    return run_stored(state_of(spark, data_dir), scratch_path(spark, "link-rank-state"), STEPS, float32=True)
+
+
 def sort_page_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved rows by descending rank, ties by title; links dropped."""
     rows = state_of(spark, data_dir).select("title", "rank")

@@ -13,6 +13,7 @@ from lexilink.functions import wiki as W
 from lexilink.operators import retrieval as R
 from lexilink.operators import wiki as K
 from lexilink.operators.ranking import top_k, with_position
+from lexilink.operators.components import connected_components
 from lexilink.session import load_table
 
 DEFAULT_QUERY = "the eran shen"
@@ -180,3 +181,15 @@ def word_matches(dump: DataFrame, words: list[str]) -> DataFrame:
     hit = F.arrays_overlap("w", F.array(*[F.lit(x) for x in words])) if words else F.lit(False)
     return with_id.filter(hit).groupBy("page_id").agg(F.min("title").alias("title"))
 
+
+
+def wiki_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page title with the smallest title that links connect it to, in any direction, and the size of that island."""
+    dump = dump_of(spark, data_dir)
+    titles = K.node_rows(dump).select("title").distinct()
+    links = K.node_rows(dump).select(F.col("title").alias("a"), F.explode("links").alias("b")).distinct()
+    joined = links.join(titles.withColumnRenamed("title", "b"), "b", "left_semi")
+    islands = connected_components(joined.select("a", "b")).withColumnRenamed("vertex", "title")
+    named = titles.join(islands, "title", "left").select("title", F.coalesce("component", "title").alias("island"))
+    sizes = named.groupBy("island").agg(F.count(F.lit(1)).alias("n_titles"))
+    return named.join(sizes, "island").select("title", "island", "n_titles")

@@ -25,12 +25,14 @@ TERM_DELIMITER = "#####"
 LINK_SEPARATOR = "₩₩₩₩"
 
 # term#####document<TAB>value, split at the last tab and the last delimiter before it.
-_TERM_ROW = r"(?s)^(.*)#####([^\t]*)\t([^\t]*)$"
+_TERM_ROW = r"(?s)^(.*)#####(.*)\t([^\t]*)$"
+# A decimal number, as opposed to the hexadecimal and suffixed ones that a cast accepts too.
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _finite_double(text: Column) -> Column:
     value = text.try_cast("double")
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    finite = text.rlike(_DECIMAL) & value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return F.when(finite, value)
 
 
