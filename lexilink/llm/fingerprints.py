@@ -14,6 +14,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexilink.session import cut_lineage
+
 BITS = 128
 LANES = (1 << 32) | 1
 SPACE = "[ \\t-\\r]+"
@@ -91,10 +93,11 @@ def fingerprint_report(texts: DataFrame) -> DataFrame:
     """
     both = texts.select("doc_id", F.posexplode(F.array("text", "edited")).alias("edited", "text"))
     prints = fingerprints(both, ["doc_id", "edited"])
-    sides = prints.groupBy("doc_id").agg(*(
+    # Stored, since it is joined twice: as each document's own and as the next one's.
+    sides = cut_lineage(prints.groupBy("doc_id").agg(*(
         F.any_value(F.when(F.col("edited") == i, F.struct("high", "low", "fingerprint")), True).alias(name)
         for i, name in enumerate(("own", "changed"))
-    ))
+    )))
     facts = texts.select(
         "doc_id", "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
