@@ -10,17 +10,21 @@ every chunk has two errors or more is below 1 in 40,000.
 
 Sets that are equal are merged before the join, so exact copies cost nothing.
 Under the keys of the first chunks all sets are compared with the smallest one.
-What this links is merged, the other keys follow, and only pairs that are still in different groups are left,
-so a large group of near copies is never expanded into all its pairs. Every
-link is confirmed on the full shingle sets.
+What this links is merged, and the other keys follow. Once merging no longer halves the pairs that are left,
+these are unlike texts with a common passage. Their join compares set sizes and whole signatures, cut to four
+bits a value, and gives out only pairs that may be similar, so neither a large group of near copies nor a
+common passage is ever expanded into all its pairs. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from math import comb
+from operator import add
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexilink.llm.rows import map_rows
@@ -33,6 +37,10 @@ CHUNKS, VALUES, BITS = 8, 5, 16
 FIRST_CHUNKS = 2
 #: Pairs for each set in a key's group up to which all remaining pairs are compared at once.
 PAIRS_PER_SET = 4
+#: Sets of one key that a part of the last join holds on its left side.
+PART_SETS = 4096
+#: Chance that whole signatures hide a pair at the least similarity.
+MISSED = 1 / 100_000
 _RNG = np.random.default_rng(20240229)
 _FACTORS = _RNG.integers(1, 1 << 63, CHUNKS * VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RNG.integers(0, 1 << 63, CHUNKS * VALUES, np.uint64)
@@ -45,8 +53,8 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(run_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def index_keys(shingles: np.ndarray) -> np.ndarray:
-    """For each chunk of the signature, one key for each value left out."""
+def index_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each chunk of the signature one key for each value left out, and four bits of every value in three numbers."""
     least = np.full(CHUNKS * VALUES, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         part = shingles[start : start + 4096]
@@ -55,7 +63,30 @@ def index_keys(shingles: np.ndarray) -> np.ndarray:
     chunks = np.repeat(values.reshape(CHUNKS, VALUES), VALUES, 0)
     chunks[np.arange(CHUNKS * VALUES), np.tile(np.arange(VALUES), CHUNKS)] = 0
     keys = (chunks * _MIXERS).sum(1, dtype=np.uint64) + np.arange(CHUNKS * VALUES, dtype=np.uint64) * _FACTORS
-    return (keys ^ (keys >> np.uint64(31))).view(np.int64)
+    sketch = np.zeros(48, np.uint64)
+    sketch[: len(values)] = values % np.uint64(16)
+    sketch = (sketch.reshape(3, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(1, dtype=np.uint64)
+    return (keys ^ (keys >> np.uint64(31))).view(np.int64), sketch.view(np.int64)
+
+
+def _values_apart(a: str, b: str) -> Column:
+    """Number of signature values whose four bits differ."""
+    counts = []
+    for i in range(3):
+        bits = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        bits = reduce(Column.bitwiseOR, (F.shiftrightunsigned(bits, n) for n in range(1, 4)), bits)
+        counts.append(F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111))))
+    return reduce(add, counts)
+
+
+def most_apart(percent: int) -> int:
+    """The number of differing values that sets of this similarity exceed with a chance below ``MISSED``."""
+    n, p = CHUNKS * VALUES, (1 - percent / 100) * 15 / 16
+    above, limit = 0.0, n
+    while limit and above + comb(n, limit) * p**limit * (1 - p) ** (n - limit) < MISSED:
+        above += comb(n, limit) * p**limit * (1 - p) ** (n - limit)
+        limit -= 1
+    return limit
 
 
 def _signatures(texts: DataFrame, size: int) -> DataFrame:
@@ -66,9 +97,28 @@ def _signatures(texts: DataFrame, size: int) -> DataFrame:
             own = shingle_set(text, size)
             mixed = own * (own | np.uint64(1))
             digests = [int(x.sum(dtype=np.uint64).view(np.int64)) for x in (own, mixed ^ (mixed >> np.uint64(32)))]
-            yield doc_id, len(own), *digests, index_keys(own).tolist() if len(own) else None
+            yield doc_id, len(own), *digests, *(map(np.ndarray.tolist, index_keys(own)) if len(own) else (None, None))
 
-    return map_rows(texts, sign, "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>")
+    return map_rows(texts, sign, "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>, sketch array<long>")
+
+
+def _candidates(rest: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups under a key whose sizes and signatures allow the similarity.
+
+    A key with very many sets is dealt out to several parts.
+    """
+    parts = F.ceil(F.col("n") / PART_SETS).cast("int")
+    sized = rest.join(signed.select("doc_id", F.col("n_shingles").alias("size"), "sketch"), "doc_id")
+    one, other = (
+        sized.select("key", part.alias("part"), *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "group", "size", "sketch")))
+        for side, part in (("a", F.pmod(F.xxhash64("doc_id"), parts).cast("int")), ("b", F.explode(F.sequence(F.lit(0), parts - 1))))
+    )
+    likely = (
+        (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("group_a") != F.col("group_b"))
+        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+        & (_values_apart("sketch_a", "sketch_b") <= most_apart(percent))
+    )
+    return one.join(other, ["key", "part"]).filter(likely).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -115,6 +165,7 @@ def near_groups(documents: DataFrame, size: int = 5, percent: int = 80, id_col:
     n_sets = sets.count()
     groups = None  # of the sets linked so far
     links = None
+    before = None  # pairs left in the round before, once all chunks take part
     while True:
         # A key is done once all its sets are in one group.
         grouped = entries if groups is None else entries.join(groups, "doc_id", "left")
@@ -131,14 +182,16 @@ def near_groups(documents: DataFrame, size: int = 5, percent: int = 80, id_col:
         pairs = open_keys.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
         if not pairs and groups is not None:
             break
-        rest = grouped.join(open_keys.select("key", "low", "low_group"), "key")
-        last = groups is not None and pairs <= PAIRS_PER_SET * CHUNKS * VALUES * n_sets
+        rest = grouped.join(open_keys.select("key", "low", "low_group", "n"), "key")
+        last = groups is not None and (
+            pairs <= PAIRS_PER_SET * CHUNKS * VALUES * n_sets or before is not None and 2 * pairs > before
+        )
         if last:
-            other = rest.select("key", F.col("doc_id").alias("b"), F.col("group").alias("other"))
-            found = rest.select("key", F.col("doc_id").alias("a"), "group").join(other, "key").filter("a < b and group != other")
+            found = _candidates(rest, signed, percent)
         else:
             found = rest.filter("group != low_group").select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
             if groups is not None:
+                before = pairs
                 entries = cut_lineage(rest.filter("doc_id != low").select("key", "doc_id", "place"))
         new = _confirmed(found.select("a", "b").distinct(), sets, percent)
         links = cut_lineage(new if links is None else links.unionByName(new))
