@@ -5,7 +5,8 @@ they are merged. One step:
 
 * every row sends ``rank / size(links)`` along each link occurrence (repeats,
   self-links, empty and missing targets all count toward the degree);
-* every title that has a row gets ``0.15 + 0.85 * received``;
+* every title that has a row gets ``0.15 + 0.85 * received``, or ``1 - d + d * received``
+  with another damping factor ``d``;
 * rows sharing a title merge into one, pooling their links;
 * rank sent to a target that is not a title is lost.
 
@@ -29,7 +30,6 @@ from pyspark.sql import functions as F
 
 from lexilink.session import cut_lineage
 
-TELEPORT = 0.15
 DAMPING = 0.85
 
 
@@ -66,15 +66,16 @@ def _received(contrib: DataFrame) -> DataFrame:
     return contrib.groupBy(F.col("target").alias("title")).agg(F.sum("contribution").alias("_received"))
 
 
-def _new_rank() -> F.Column:
-    return F.lit(TELEPORT) + F.lit(DAMPING) * F.coalesce(F.col("_received"), F.lit(0.0))
+def _new_rank(damping: float) -> F.Column:
+    # Rounded, since 1 - 0.85 isn't the double 0.15.
+    return F.lit(round(1 - damping, 12)) + F.lit(damping) * F.coalesce(F.col("_received"), F.lit(0.0))
 
 
-def step_ranks(state: DataFrame, float32: bool = False) -> DataFrame:
+def step_ranks(state: DataFrame, float32: bool = False, damping: float = DAMPING) -> DataFrame:
     """One step from any state, keeping only ``title, rank`` (one row per title)."""
     titles = state.select("title").distinct()
     received = _received(contributions(state, float32))
-    return titles.join(received, "title", "left").select("title", _new_rank().alias("rank"))
+    return titles.join(received, "title", "left").select("title", _new_rank(damping).alias("rank"))
 
 
 def edges(state: DataFrame) -> DataFrame:
@@ -113,7 +114,9 @@ def _share(rank: F.Column, degree: F.Column, float32: bool) -> F.Column:
     return share.cast("float").cast("double") if float32 else share
 
 
-def edge_step(ranks: DataFrame, graph_edges: DataFrame, float32: bool = False) -> DataFrame:
+def edge_step(
+    ranks: DataFrame, graph_edges: DataFrame, float32: bool = False, damping: float = DAMPING
+) -> DataFrame:
     """One step over a merged graph: ``title, rank, change`` from ``title, rank`` and the edges.
 
     ``change`` is the absolute difference to the title's previous rank. The step
@@ -130,7 +133,7 @@ def edge_step(ranks: DataFrame, graph_edges: DataFrame, float32: bool = False) -
         F.max(F.when(F.col("own"), F.col("rank"))).alias("_before"),
     )
     return received.select(
-        "title", _new_rank().alias("rank"), F.abs(_new_rank() - F.col("_before")).alias("change")
+        "title", _new_rank(damping).alias("rank"), F.abs(_new_rank(damping) - F.col("_before")).alias("change")
     )
 
 
@@ -140,6 +143,7 @@ def iterate(
     on_step: Callable[[int, DataFrame], DataFrame] | None = None,
     first_step: int = 1,
     float32: bool = False,
+    damping: float = DAMPING,
 ) -> DataFrame:
     """Run steps ``first_step .. steps`` from ``state`` and return ``title, rank``.
 
@@ -150,7 +154,7 @@ def iterate(
         return state.groupBy("title").agg(F.first("rank").alias("rank"))
     keep = on_step or (lambda k, ranks: cut_lineage(ranks))
     graph_edges = cut_lineage(edges(state))
-    ranks = keep(first_step, step_ranks(state, float32))
+    ranks = keep(first_step, step_ranks(state, float32, damping))
     for k in range(first_step + 1, steps + 1):
-        ranks = keep(k, edge_step(ranks, graph_edges, float32).select("title", "rank"))
+        ranks = keep(k, edge_step(ranks, graph_edges, float32, damping).select("title", "rank"))
     return ranks

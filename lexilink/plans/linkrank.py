@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lexilink.operators import graph as G
 from lexilink.operators import wiki as K
-from lexilink.operators.ranking import with_position
+from lexilink.operators.ranking import top_k, with_position
 from lexilink.operators.retrieval import tie_key
 from lexilink.plans.wiki import DEFAULT_WORDS, dump_of, word_matches
 from lexilink.session import cut_lineage, load_table, scratch_path
@@ -46,7 +46,12 @@ def last_finished_step(spark: SparkSession, store: str) -> tuple[int, int] | Non
 
 
 def run_stored(
-    state: DataFrame, store: str, steps: int = STEPS, stop_after: int | None = None, float32: bool = False
+    state: DataFrame,
+    store: str,
+    steps: int = STEPS,
+    stop_after: int | None = None,
+    float32: bool = False,
+    damping: float = G.DAMPING,
 ) -> DataFrame:
     """Iterate ``steps`` steps from ``state``, persisting every step under ``store``.
 
@@ -61,7 +66,7 @@ def run_stored(
         state.write.mode("overwrite").parquet(f"{store}/seed")
         seed = spark.read.parquet(f"{store}/seed")
         G.edges(seed).write.mode("overwrite").parquet(f"{store}/edges")
-        ranks = _save(spark, store, 1, G.step_ranks(seed, float32))
+        ranks = _save(spark, store, 1, G.step_ranks(seed, float32, damping))
         current = 1
     else:
         current, slot = done
@@ -69,7 +74,7 @@ def run_stored(
     edges = spark.read.parquet(f"{store}/edges")
     while current < steps and (stop_after is None or current < stop_after):
         current += 1
-        ranks = _save(spark, store, current, G.edge_step(ranks, edges, float32).select("title", "rank"))
+        ranks = _save(spark, store, current, G.edge_step(ranks, edges, float32, damping).select("title", "rank"))
     return ranks
 
 
@@ -84,16 +89,26 @@ def wiki_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeded_state(dump_of(spark, data_dir)).select("dump_file", "byte_pos", "title", "links", "rank")
 
 
-def rank_dump(spark: SparkSession, data_dir: str, steps: int = STEPS, store: str | None = None) -> DataFrame:
+def rank_dump(
+    spark: SparkSession, data_dir: str, steps: int = STEPS, store: str | None = None, damping: float = G.DAMPING
+) -> DataFrame:
     """``title, rank`` after ``steps`` steps over the dump, stored under ``store`` (or a fresh folder)."""
     state = seeded_state(dump_of(spark, data_dir))
-    return run_stored(state, store or scratch_path(spark, "link-rank"), steps)
+    return run_stored(state, store or scratch_path(spark, "link-rank"), steps, damping=damping)
 
 
-def rank_wiki_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node title ranked by ten steps of the link-rank iteration."""
-    ranks = rank_dump(spark, data_dir)
-    return with_position(ranks, tie_key("rank", 12).desc(), F.col("title").asc()).select("position", "title", "rank")
+def rank_wiki_dump(
+    spark: SparkSession, data_dir: str, k: int | None = None, damping: float = G.DAMPING
+) -> DataFrame:
+    """Every node title ranked by ten steps of the link-rank iteration, or only the first ``k``."""
+    return _in_order(rank_dump(spark, data_dir, damping=damping), tie_key("rank", 12), k)
+
+
+def _in_order(ranks: DataFrame, key: F.Column, k: int | None) -> DataFrame:
+    """``position, title, rank`` by descending key, ties by title; with ``k`` the others are not sorted."""
+    order = key.desc(), F.col("title").asc()
+    ranked = with_position(ranks, *order) if k is None else top_k(ranks, k, *order)
+    return ranked.select("position", "title", "rank")
 
 
 def pagerank_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +195,6 @@ def pagerank_float32(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stored(state_of(spark, data_dir), scratch_path(spark, "link-rank-state"), STEPS, float32=True)
 
 
-def sort_page_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved rows by descending rank, ties by title; links dropped."""
-    rows = state_of(spark, data_dir).select("title", "rank")
-    return with_position(rows, F.col("rank").desc(), F.col("title").asc()).select("position", "title", "rank")
+def sort_page_ranks(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Saved rows by descending rank, ties by title, or only the first ``k``; links dropped."""
+    return _in_order(state_of(spark, data_dir).select("title", "rank"), F.col("rank"), k)

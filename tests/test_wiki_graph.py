@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexilink.operators import graph as G
 from lexilink.operators import wiki as K
-from lexilink.plans.linkrank import run_stored, seeded_state
+from lexilink.plans.linkrank import run_stored, seeded_state, sort_page_ranks
 
 # A made-up four-page dump plus one blank line, so N is 5.
 DUMP = [
@@ -109,3 +109,16 @@ def test_single_precision_shares_stay_close_to_doubles(spark):
     singles = {r.title: r.rank for r in G.iterate(state, 10, float32=True).collect()}
     assert singles == pytest.approx(doubles, rel=1e-6)
     assert singles != doubles
+
+
+def test_first_pages_equal_the_full_ranking(spark, sf0001):
+    # Saved titles may repeat with equal ranks, so whole rows are compared.
+    ranked = sort_page_ranks(spark, sf0001).orderBy("position").limit(10).collect()
+    assert sort_page_ranks(spark, sf0001, k=10).orderBy("position").collect() == ranked
+
+
+def test_damping_factor(spark):
+    state = spark.createDataFrame([("a", ["b"], 1.0), ("b", ["a", "c"], 1.0)], "title string, links array<string>, rank double")
+    ranks = {r.title: r["rank"] for r in G.iterate(state, 2, damping=0.5).collect()}
+    # After step 1 a has 0.75 and b has 1; step 2 sends 0.5 to a and 0.75 to b.
+    assert ranks == {"a": 0.75, "b": 0.875}
