@@ -4,14 +4,17 @@ A line first goes to a leaf of the tree by its number of tokens and its leading
 tokens; tokens that hold a digit are variable fields from the start. In each
 leaf a word is constant if it recurs at its place, and all others are variable
 fields too. A line is boilerplate if enough of its words are constant and its
-template recurs in many surroundings, which are the lines before and after it.
-Lines of copied documents recur in the same surroundings, so a document is not
-emptied because copies of it exist. Everything runs as DataFrame expressions.
+template recurs in many surroundings. These are the nearest lines before and
+after it that are neither blank nor in a leaf that recurs, so a notice of
+several lines goes whole. Lines of copied documents recur in the same
+surroundings, so a document is not emptied because copies of it exist. In a
+text with hardly a line of its own, which mostly is a changed copy, the adjacent
+lines are the surroundings. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexilink.session import cut_lineage, load_table
@@ -20,52 +23,68 @@ from lexilink.session import cut_lineage, load_table
 DEPTH, LEAST_TOKENS, CONSTANT_SHARE = 3, 3, 0.7
 #: Surroundings in which a template must recur, and the least number of them for each distinct text.
 SURROUNDINGS, SURROUNDINGS_PER_TEXT = 8, 0.5
+#: Share of a text's characters in lines of its own from which on these lines are the surroundings.
+OWN_SHARE = 0.2
 FIELD = "<*>"
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Lines with their place, surroundings and leaf; blanks count the tokens and digits are left out here."""
-    around = F.transform(
-        F.col("lines"),
-        lambda line, i: F.struct(
-            i.alias("place"), line.alias("line"),
-            F.xxhash64(F.get("lines", i - 1), F.get("lines", i + 1)).alias("around"),
-        ),
-    )
-    lines = texts.select("doc_id", F.xxhash64("text").alias("copy"), F.split("text", "\n").alias("lines"))
-    lines = lines.select("doc_id", "copy", F.explode(around).alias("l")).select("doc_id", "copy", "l.*")
+    """Lines that aren't blank, with their place and leaf; blanks count the tokens and digits are left out here."""
+    lines = texts.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     blanks = F.length("line") - F.length(F.translate("line", " ", ""))
     leading = F.substring_index(F.translate("line", "0123456789", ""), " ", DEPTH)
-    return lines.filter(blanks >= LEAST_TOKENS - 1).withColumn("leaf", F.xxhash64(blanks, leading))
-
-
-def _recurring(lines: DataFrame, key: str) -> DataFrame:
-    """Keys that recur in enough surroundings; hot keys are reduced before each shuffle."""
-    once = lines.select(key, "around", "copy").distinct()
-    places = once.groupBy(key, "around").agg(F.count(F.lit(1)).alias("n"))
-    totals = places.groupBy(key).agg(F.count(F.lit(1)).alias("surroundings"), F.sum("n").alias("texts"))
-    return totals.filter(F.col("surroundings") >= SURROUNDINGS)
-
-
-def template_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The boilerplate lines of a corpus: doc_id, ``place`` (from 0) and ``template``."""
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    lines = _lines(texts)
-    busy = cut_lineage(lines.join(_recurring(lines, "leaf").select("leaf"), "leaf"))
-    tokens = F.split(F.regexp_replace("line", r"\S*\d\S*", FIELD), " ")
-    busy = busy.select("leaf", "doc_id", "place", "around", "copy", tokens.alias("tokens"))
-    tokens = busy.select("leaf", "doc_id", "place", "around", "copy", F.posexplode("tokens").alias("at", "token"))
+    leaf = F.when(blanks >= LEAST_TOKENS - 1, F.xxhash64(blanks, leading))
+    return lines.filter(F.col("line").rlike(r"\S")).withColumn("leaf", leaf)
+
+
+def _busy(lines: DataFrame) -> DataFrame:
+    """The lines of leaves that recur, with their surroundings."""
+    places = lines.filter("leaf is not null").select("leaf", "copy", "place").distinct()
+    leaves = places.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= SURROUNDINGS)
+    # Stored, so that its size is known and the texts need no shuffle while it is small.
+    leaves = cut_lineage(leaves.select("leaf", F.lit(True).alias("busy")))
+    own = F.col("busy").isNull()
+    marked = lines.join(leaves, "leaf", "left").select(
+        "doc_id", "copy", "place", "leaf", F.when(~own, F.col("line")).alias("line"), F.length("line").alias("size"),
+        F.when(own, F.length("line")).otherwise(0).alias("own_size"),
+        F.xxhash64("line").alias("any"), F.when(own, F.xxhash64("line")).alias("own"),
+    )
+    text = Window.partitionBy("doc_id", "copy")
+    sides = [text.orderBy(order).rangeBetween(Window.unboundedPreceding, -1) for order in (F.asc("place"), F.desc("place"))]
+    nearest, adjacent = (F.xxhash64(*(F.last(name, True).over(side) for side in sides)) for name in ("own", "any"))
+    varied = F.sum("own_size").over(text) >= OWN_SHARE * F.sum("size").over(text)
+    marked = marked.withColumn("around", F.when(varied, nearest).otherwise(adjacent))
+    return marked.filter("line is not null").select("doc_id", "copy", "place", "leaf", "line", "around")
+
+
+def _templates(busy: DataFrame) -> DataFrame:
+    """The template of each distinct line that has enough constant words."""
+    kinds = busy.select("leaf", "line", "copy", "place").distinct().groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"))
+    kinds = cut_lineage(kinds.withColumn("tokens", F.split("line", " ")))
+    tokens = kinds.select("leaf", "line", "n", F.posexplode("tokens").alias("at", "token"))
     spot = ["leaf", "at", "token"]
-    constant = tokens.select(*spot, "around").distinct().groupBy(*spot).agg(F.count(F.lit(1)).alias("n"))
-    constant = constant.filter((F.col("n") >= SURROUNDINGS) & F.col("token").rlike(r"\p{L}")).select(*spot)
-    known = tokens.join(constant, spot).groupBy("doc_id", "place").agg(F.collect_list("at").alias("known"))
+    constant = tokens.filter(F.col("token").rlike(r"\p{L}")).groupBy(*spot).agg(F.sum("n").alias("n"))
+    constant = cut_lineage(constant.filter(F.col("n") >= SURROUNDINGS).select(*spot))
+    known = tokens.join(constant, spot).groupBy("line").agg(F.collect_list("at").alias("known"))
     shown = F.transform("tokens", lambda t, i: F.when(F.array_contains("known", i), t).otherwise(FIELD))
     words = F.size(F.filter("tokens", lambda t: t != FIELD))
     enough = F.size("known") >= F.greatest(F.lit(LEAST_TOKENS), CONSTANT_SHARE * words)
-    named = busy.join(known, ["doc_id", "place"]).filter(enough)
-    named = cut_lineage(named.select("doc_id", "place", "around", "copy", F.array_join(shown, " ").alias("template")))
-    recurring = _recurring(named, "template").filter(F.col("surroundings") >= SURROUNDINGS_PER_TEXT * F.col("texts"))
-    return named.join(recurring.select("template"), "template").select("doc_id", "place", "template")
+    return kinds.join(known, "line").filter(enough).select("line", F.array_join(shown, " ").alias("template"))
+
+
+def template_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The boilerplate lines of a corpus: doc_id, ``copy`` (a hash of the text), ``place`` (from 0) and ``template``."""
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    busy = cut_lineage(_busy(_lines(texts)).withColumn("line", F.regexp_replace("line", r"\S*\d\S*", FIELD)))
+    named = busy.join(cut_lineage(_templates(busy)), "line")
+    named = cut_lineage(named.select("doc_id", "copy", "place", "around", "template"))
+    # Hot templates are reduced before each shuffle.
+    once = named.select("template", "around", "copy").distinct()
+    places = once.groupBy("template", "around").agg(F.count(F.lit(1)).alias("n"))
+    totals = places.groupBy("template").agg(F.count(F.lit(1)).alias("surroundings"), F.sum("n").alias("texts"))
+    least = F.greatest(F.lit(SURROUNDINGS), SURROUNDINGS_PER_TEXT * F.col("texts"))
+    recurring = totals.filter(F.col("surroundings") >= least).select("template")
+    return named.join(recurring, "template").select("doc_id", "copy", "place", "template")
 
 
 def drop_template_lines(documents: DataFrame, keep: tuple[str, ...] = (), id_col: str = "doc_id",
@@ -74,14 +93,16 @@ def drop_template_lines(documents: DataFrame, keep: tuple[str, ...] = (), id_col
 
     Returns doc_id, text, n_lines and n_dropped for every document; a text made
     of such lines only becomes empty, a null text stays null and has no lines.
-    The id must be unique and not null. Columns named in ``keep`` come along,
-    others are not read.
+    Repeated rows and rows without an id stay. Columns named in ``keep`` come
+    along, others are not read.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *keep)
-    dropped = template_lines(texts).groupBy("doc_id").agg(F.collect_set("place").alias("dropped"))
+    dropped = template_lines(texts).groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"))
+    dropped = cut_lineage(dropped.agg(F.collect_set("place").alias("dropped")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_copy"))
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("dropped", i)), "\n")
-    return texts.join(dropped, "doc_id", "left").select(
+    return texts.join(dropped, same, "left").select(
         "doc_id",
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),

@@ -30,6 +30,29 @@ def test_templates(spark):
     assert drop_template_lines(df.limit(0)).count() == 0
 
 
+def _prose(rng, n=9):
+    """Made-up words."""
+    return " ".join("".join(rng.choice(part) for part in ("abcdef", "ghijk", "lmnop", "qrstu")) for _ in range(n))
+
+
+def test_whole_blocks(spark):
+    """Notices with fixed neighbours go too: blocks of lines and lines between blank ones. Changed copies stay."""
+    rng = random.Random(5)
+    footer = ["Thank you for reading this page", "Write to the editors with questions", "", "All rights reserved worldwide today"]
+    texts, clean = {}, {}
+    for i in range(40):
+        first, second = _prose(rng), _prose(rng)
+        texts[i], clean[i] = "\n".join([first, second, *footer]), f"{first}\n{second}\n"
+        texts[100 + i], clean[100 + i] = f"{first} a\n\nRead more about this story\n\n{second} b", f"{first} a\n\n\n{second} b"
+    shared = [_prose(rng, 12) for _ in range(12)]
+    for i in range(40):
+        lines = list(shared)
+        lines[i % 12] = lines[i % 12].rsplit(" ", 1)[0] + f" {_prose(rng, 1)}"
+        texts[200 + i] = clean[200 + i] = "\n".join(lines)
+    out = drop_template_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == clean
+
+
 def test_documents(spark, sf001):
     rows = documents_without_boilerplate(spark, sf001).collect()
     assert len({r.doc_id for r in rows}) == len(rows) == 1000
