@@ -14,7 +14,7 @@ lines are the surroundings. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexilink.session import cut_lineage, load_table
@@ -26,14 +26,20 @@ SURROUNDINGS, SURROUNDINGS_PER_TEXT = 8, 0.5
 #: Share of a text's characters in lines of its own from which on these lines are the surroundings.
 OWN_SHARE = 0.2
 FIELD = "<*>"
+SPACES = " \t\v\f\r"
+
+
+def _plain(words: Column) -> Column:
+    """Words with a field in place of every token that holds a digit."""
+    return F.regexp_replace(words, r"(?<!\S)[^\s\d]*+\d\S*", FIELD)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Lines that aren't blank, with their place and leaf; blanks count the tokens and digits are left out here."""
+    """Lines that aren't blank, with their place and leaf; the kind and amount of white space don't matter."""
     lines = texts.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    blanks = F.length("line") - F.length(F.translate("line", " ", ""))
-    leading = F.substring_index(F.translate("line", "0123456789", ""), " ", DEPTH)
-    leaf = F.when(blanks >= LEAST_TOKENS - 1, F.xxhash64(blanks, leading))
+    tokens = F.split(F.btrim("line", F.lit(SPACES)), r"\s+")
+    leading = _plain(F.array_join(F.slice(tokens, 1, DEPTH), " "))
+    leaf = F.when(F.size(tokens) >= LEAST_TOKENS, F.xxhash64(F.size(tokens), leading))
     return lines.filter(F.col("line").rlike(r"\S")).withColumn("leaf", leaf)
 
 
@@ -75,7 +81,8 @@ def _templates(busy: DataFrame) -> DataFrame:
 def template_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The boilerplate lines of a corpus: doc_id, ``copy`` (a hash of the text), ``place`` (from 0) and ``template``."""
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    busy = cut_lineage(_busy(_lines(texts)).withColumn("line", F.regexp_replace("line", r"\S*\d\S*", FIELD)))
+    line = _plain(F.regexp_replace(F.btrim("line", F.lit(SPACES)), r"\s+", " "))
+    busy = cut_lineage(_busy(_lines(texts)).withColumn("line", line))
     named = busy.join(cut_lineage(_templates(busy)), "line")
     named = cut_lineage(named.select("doc_id", "copy", "place", "around", "template"))
     # Hot templates are reduced before each shuffle.

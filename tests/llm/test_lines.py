@@ -53,6 +53,19 @@ def test_whole_blocks(spark):
     assert {r.doc_id: r.text for r in out} == clean
 
 
+def test_leading_fields_and_white_space(spark):
+    """Ids with letters among the first words, tabs and indents don't hide a template. The ids are made up."""
+    rng = random.Random(6)
+    texts, clean = {}, {}
+    for i in range(40):
+        clean[i] = f"{_prose(rng)}\n{_prose(rng)}"
+        session = "".join(rng.choice("abcdef") + str(rng.randint(0, 9)) for _ in range(3))
+        notice = [f"Session {session} expired for you", "Home\tNews\tSports\tContact", " " * i + "Back to the  top"][i % 3]
+        texts[i] = clean[i].replace("\n", f"\n{notice}\n")
+    out = drop_template_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == clean
+
+
 def test_documents(spark, sf001):
     rows = documents_without_boilerplate(spark, sf001).collect()
     assert len({r.doc_id for r in rows}) == len(rows) == 1000
