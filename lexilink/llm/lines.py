@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from lexilink.session import cut_lineage, load_table
 
-#: Leading tokens that lead to a leaf, fewest constant words of a template, their least share of what isn't a number.
-DEPTH, LEAST_TOKENS, CONSTANT_SHARE = 3, 3, 0.7
+#: Leading tokens that lead to a leaf, fewest constant words of a template with so many words, their least share of all words.
+DEPTH, LEAST_WORDS, CONSTANT_SHARE = 3, 3, 0.7
 #: Surroundings in which a template must recur, and the least number of them for each distinct text.
 SURROUNDINGS, SURROUNDINGS_PER_TEXT = 8, 0.5
+#: Surroundings for templates of fewer words, since short lines of prose recur by chance.
+SHORT_SURROUNDINGS = 32
 #: Share of a text's characters in lines of its own from which on these lines are the surroundings.
 OWN_SHARE = 0.2
 FIELD = "<*>"
@@ -34,18 +36,22 @@ def _plain(words: Column) -> Column:
     return F.regexp_replace(words, r"(?<!\S)[^\s\d]*+\d\S*", FIELD)
 
 
+def _words(tokens: Column) -> Column:
+    """Number of tokens with a letter."""
+    return F.size(F.filter(tokens, lambda t: t.rlike(r"\p{L}")))
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     """Lines that aren't blank, with their place and leaf; the kind and amount of white space don't matter."""
     lines = texts.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     tokens = F.split(F.btrim("line", F.lit(SPACES)), r"\s+")
     leading = _plain(F.array_join(F.slice(tokens, 1, DEPTH), " "))
-    leaf = F.when(F.size(tokens) >= LEAST_TOKENS, F.xxhash64(F.size(tokens), leading))
-    return lines.filter(F.col("line").rlike(r"\S")).withColumn("leaf", leaf)
+    return lines.filter(F.col("line").rlike(r"\S")).withColumn("leaf", F.xxhash64(F.size(tokens), leading))
 
 
 def _busy(lines: DataFrame) -> DataFrame:
     """The lines of leaves that recur, with their surroundings."""
-    places = lines.filter("leaf is not null").select("leaf", "copy", "place").distinct()
+    places = lines.select("leaf", "copy", "place").distinct()
     leaves = places.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= SURROUNDINGS)
     # Stored, so that its size is known and the texts need no shuffle while it is small.
     leaves = cut_lineage(leaves.select("leaf", F.lit(True).alias("busy")))
@@ -73,8 +79,8 @@ def _templates(busy: DataFrame) -> DataFrame:
     constant = cut_lineage(constant.filter(F.col("n") >= SURROUNDINGS).select(*spot))
     known = tokens.join(constant, spot).groupBy("line").agg(F.collect_list("at").alias("known"))
     shown = F.transform("tokens", lambda t, i: F.when(F.array_contains("known", i), t).otherwise(FIELD))
-    words = F.size(F.filter("tokens", lambda t: t != FIELD))
-    enough = F.size("known") >= F.greatest(F.lit(LEAST_TOKENS), CONSTANT_SHARE * words)
+    words = _words(F.col("tokens"))
+    enough = F.size("known") >= F.greatest(F.least(F.lit(LEAST_WORDS), words), CONSTANT_SHARE * words)
     return kinds.join(known, "line").filter(enough).select("line", F.array_join(shown, " ").alias("template"))
 
 
@@ -89,7 +95,8 @@ def template_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     once = named.select("template", "around", "copy").distinct()
     places = once.groupBy("template", "around").agg(F.count(F.lit(1)).alias("n"))
     totals = places.groupBy("template").agg(F.count(F.lit(1)).alias("surroundings"), F.sum("n").alias("texts"))
-    least = F.greatest(F.lit(SURROUNDINGS), SURROUNDINGS_PER_TEXT * F.col("texts"))
+    short = _words(F.split("template", " ")) < LEAST_WORDS
+    least = F.greatest(F.when(short, SHORT_SURROUNDINGS).otherwise(SURROUNDINGS), SURROUNDINGS_PER_TEXT * F.col("texts"))
     recurring = totals.filter(F.col("surroundings") >= least).select("template")
     return named.join(recurring, "template").select("doc_id", "copy", "place", "template")
 

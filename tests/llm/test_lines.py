@@ -66,6 +66,19 @@ def test_leading_fields_and_white_space(spark):
     assert {r.doc_id: r.text for r in out} == clean
 
 
+def test_short_lines(spark):
+    """Lines of one or two words go if they recur often; a few recurrences may be prose."""
+    rng = random.Random(7)
+    texts, clean = {}, {}
+    for i in range(120):
+        clean[i] = f"{_prose(rng)}\n{_prose(rng)}"
+        texts[i] = clean[i].replace("\n", "\n" + ["Advertisement", "Read more", f"Page {i}"][i % 3] + "\n")
+    for i in range(200, 212):
+        texts[i] = clean[i] = f"{_prose(rng)}\nWhy not?\n{_prose(rng)}"
+    out = drop_template_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == clean
+
+
 def test_documents(spark, sf001):
     rows = documents_without_boilerplate(spark, sf001).collect()
     assert len({r.doc_id for r in rows}) == len(rows) == 1000
