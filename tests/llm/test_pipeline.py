@@ -27,3 +27,20 @@ def test_empty_and_odd_rows(spark, sf0001):
         for _, stage in STAGES:
             part = cut_lineage(stage(spark, part, sf0001))
         assert {r.doc_id for r in part.collect()} == left
+
+
+def test_repeated_rows_and_null_ids(spark, sf0001):
+    """Repeated rows count once in every stage; rows without an id and other texts of an id are documents too."""
+    texts = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcde"}
+    rows = [(1, "a"), (1, "a"), (None, "b"), (None, "b"), (None, "c"), (2, "d"), (2, "e"), (3, "a")]
+    rows = [(doc_id, texts[name], "en", "made up", len(texts[name])) for doc_id, name in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = sorted((str(doc_id), texts[name]) for doc_id, name in [(1, "a"), (None, "b"), (None, "c"), (2, "d"), (2, "e")])
+    part = docs
+    for name, stage in STAGES:
+        part = cut_lineage(stage(spark, part, sf0001))
+        if name in ("near_dedup", "substring_dedup"):
+            assert sorted((str(r.doc_id), r.text) for r in part.collect()) == left
+    assert sorted(str(r.doc_id) for r in part.collect()) == [doc_id for doc_id, _ in left]
+    alone = dict(STAGES)["substring_dedup"](spark, docs.filter("doc_id is null or doc_id < 3"), sf0001)
+    assert sorted((str(r.doc_id), r.text) for r in alone.collect()) == left
