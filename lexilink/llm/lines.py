@@ -97,7 +97,7 @@ def template_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     totals = places.groupBy("template").agg(F.count(F.lit(1)).alias("surroundings"), F.sum("n").alias("texts"))
     short = _words(F.split("template", " ")) < LEAST_WORDS
     least = F.greatest(F.when(short, SHORT_SURROUNDINGS).otherwise(SURROUNDINGS), SURROUNDINGS_PER_TEXT * F.col("texts"))
-    recurring = totals.filter(F.col("surroundings") >= least).select("template")
+    recurring = cut_lineage(totals.filter(F.col("surroundings") >= least).select("template"))
     return named.join(recurring, "template").select("doc_id", "copy", "place", "template")
 
 
