@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexilink.functions.text import python_query_words, query_words, terms
-from lexilink.operators.ranking import top_k, top_k_per_group, with_position
+from lexilink.operators.blocksearch import best_matches, block_postings
+from lexilink.operators.ranking import top_k, with_position
 
 
 def tokenize(lines: DataFrame, keep: Sequence[str], text_col: str = "line") -> DataFrame:
@@ -137,26 +138,26 @@ def distinct_queries(queries: DataFrame) -> DataFrame:
     return one.withColumn("words", query_words("query"))
 
 
-def batch_search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """``query_id, position, doc_name, score``: the ``k`` best documents of every logged query.
+def word_sets(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``query_id, key_id`` of every logged query and ``key_id, term`` of every distinct set of words.
 
-    Identical word sets are scored once: the log holds very frequent queries,
-    so queries are first reduced to their distinct sorted word lists, each
-    numbered with a dense id (so the scoring rows carry a number, not a list),
-    scored against the index, cut to ``k`` per list and only then joined back
-    to query ids.
+    The log holds very frequent queries, so work is done once for each set of
+    words; sets are numbered densely, so that rows carry a number, not a list.
     """
     asked = distinct_queries(queries).withColumn("key", F.array_sort("words"))
     keys = with_position(asked.select("key").distinct(), F.col("key").asc(), name="key_id")
-    key_words = keys.select("key_id", F.explode("key").alias("term"))
-    postings = index.select("term", "doc_name", "tfidf")
-    scored = (
-        key_words.join(postings, "term")
-        .groupBy("key_id", "doc_name")
-        .agg(F.sum("tfidf").alias("score"))
-    )
-    best = top_k_per_group(scored, ["key_id"], k, tie_key("score").desc(), F.col("doc_name").asc())
     ids = asked.select("query_id", "key").join(keys, "key").select("query_id", "key_id")
+    return ids, keys.select("key_id", F.explode("key").alias("term"))
+
+
+def batch_search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """``query_id, position, doc_name, score``: the ``k`` best documents of every logged query.
+
+    ``index`` has term, doc_name and tfidf. To search it again and again, pass
+    the result of ``blocksearch.block_postings`` instead.
+    """
+    ids, wanted = word_sets(queries)
+    best = best_matches(index if "block" in index.columns else block_postings(index), wanted, k)
     return ids.join(best, "key_id").select("query_id", "position", "doc_name", "score")
 
 

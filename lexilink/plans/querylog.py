@@ -42,19 +42,20 @@ def judgment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best corpus documents of every logged query."""
-    return R.batch_search(index_of(spark, data_dir), queries_of(spark, data_dir), k=10)
+def judged_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best corpus documents of every judged query; others are not searched for."""
+    judged = judgments_of(spark, data_dir).select("query_id").distinct()
+    return R.batch_search(index_of(spark, data_dir), queries_of(spark, data_dir).join(judged, "query_id", "left_semi"), k=10)
 
 
 def search_precision_at_10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision of the top ten hits of every judged query."""
-    return E.precision_at_k(search_hits(spark, data_dir), queries_of(spark, data_dir), judgments_of(spark, data_dir))
+    return E.precision_at_k(judged_hits(spark, data_dir), queries_of(spark, data_dir), judgments_of(spark, data_dir))
 
 
 def search_ndcg_at_10(spark: SparkSession, data_dir: str) -> DataFrame:
     """nDCG at ten of every judged query."""
-    return E.ndcg_at_k(search_hits(spark, data_dir), queries_of(spark, data_dir), judgments_of(spark, data_dir))
+    return E.ndcg_at_k(judged_hits(spark, data_dir), queries_of(spark, data_dir), judgments_of(spark, data_dir))
 
 
 
