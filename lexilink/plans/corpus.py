@@ -7,6 +7,8 @@ returns one lazy DataFrame; nothing is collected on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from lexilink.functions.text import base_name, is_hidden
 from lexilink.operators import retrieval as R
 from lexilink.operators import similarity as S
 from lexilink.operators.ranking import top_k, top_k_per_group
+from lexilink.operators.spelling import suggest_for_unmatched
 from lexilink.operators.validation import UNEXPORTABLE_NAME
-from lexilink.session import load_table
+from lexilink.session import cut_lineage, load_table, scratch_path
 from lexilink.sources.corpus import corpus_lines, corpus_paths, corpus_size as count_paths
+from lexilink.sources.termindex import check_skipped, lookup_terms, write_term_index
 
 DEFAULT_QUERY = "the eran shen"
-
-
+DEFAULT_TERMS = ("the", "eran", "shen")
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visible corpus lines with their document names."""
@@ -143,6 +146,24 @@ def batch_search_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.batch_search(index_of(spark, data_dir), queries, k=10)
 
 
+def stored_index_term_lookup(spark: SparkSession, data_dir: str, terms: Iterable[str] = DEFAULT_TERMS) -> DataFrame:
+    """The postings of given terms, read from a stored index without reading it all.
+
+    The whole index is stored sorted by term first; the job fails if the lookup
+    reads row groups that hold only other terms.
+    """
+    terms, path = list(terms), scratch_path(spark, "term-index")
+    write_term_index(tfidf_index(spark, data_dir), path)
+    check_skipped(spark, path, terms)
+    return lookup_terms(spark, path, terms).select("term", "doc_name", "tfidf")
+
+
+def query_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest corpus word for every logged query word that matches nothing."""
+    terms = cut_lineage(document_frequency(spark, data_dir))
+    return suggest_for_unmatched(R.distinct_queries(load_table(spark, data_dir, "search_queries")), terms)
+
+
 def export_term_counts_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts as ``term#####document<TAB>count`` lines, unexportable names left out."""
     counts = R.term_counts(lines_of(spark, data_dir))

@@ -22,6 +22,7 @@ from lexilink.operators.ranking import with_position
 from lexilink.plans import corpus, linkrank, maintenance, stored, wiki
 from lexilink.session import load_table
 from lexilink.sources import stored as S
+from lexilink.sources.termindex import write_term_index
 
 
 def _rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
@@ -43,13 +44,11 @@ def export_term_frequency(spark: SparkSession, data_dir: str, out: str) -> dict:
 def store_tfidf_index(spark: SparkSession, data_dir: str, out: str, ratio: str = "floor") -> dict:
     """Write the weights table and the index table, the index range-sorted by term.
 
-    Sorting by term across files and within them gives every Parquet row group
-    a narrow term range, so a lookup of single terms skips the other groups.
+    ``sources.termindex.lookup_terms`` reads single terms of it without the rest.
     """
     index = corpus.index_of(spark, data_dir, ratio)
     index.select("term", "doc_name", "wf").write.mode("overwrite").parquet(f"{out}/weights")
-    ordered = index.select("term", "doc_name", "tf", "df", "idf", "tfidf").repartitionByRange("term")
-    ordered.sortWithinPartitions("term", "doc_name").write.mode("overwrite").parquet(f"{out}/index")
+    write_term_index(index.select("term", "doc_name", "tf", "df", "idf", "tfidf"), f"{out}/index")
     return {"weights": _rows(spark, f"{out}/weights"), "index": _rows(spark, f"{out}/index")}
 
 
@@ -146,6 +145,5 @@ def store_corpus_problems(spark: SparkSession, data_dir: str, out: str) -> dict:
 
 def store_refreshed_index(spark: SparkSession, data_dir: str, out: str) -> dict:
     """Write the TF-IDF index after the change feed, range-sorted by term."""
-    index = maintenance.incremental_tfidf_refresh(spark, data_dir)
-    index.repartitionByRange("term").sortWithinPartitions("term", "doc_name").write.mode("overwrite").parquet(out)
+    write_term_index(maintenance.incremental_tfidf_refresh(spark, data_dir), out)
     return {"index": _rows(spark, out)}
