@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from lexilink.functions.text import base_name, is_hidden
 from lexilink.operators import retrieval as R
 from lexilink.operators import similarity as S
+from lexilink.operators.blocksearch import best_matches, block_postings
+from lexilink.operators.hitlines import best_lines
 from lexilink.operators.ranking import top_k, top_k_per_group
 from lexilink.operators.spelling import suggest_for_unmatched
 from lexilink.operators.validation import UNEXPORTABLE_NAME
@@ -164,6 +166,16 @@ def query_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_for_unmatched(R.distinct_queries(load_table(spark, data_dir, "search_queries")), terms)
 
 
+def search_hit_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents of every logged query, with the line in each that shows the match best."""
+    ids, wanted = R.word_sets(load_table(spark, data_dir, "search_queries"))
+    wanted = cut_lineage(wanted)
+    hits = cut_lineage(best_matches(block_postings(index_of(spark, data_dir)), wanted, 10).select("key_id", "position", "doc_name"))
+    lines = lines_of(spark, data_dir).withColumn("doc_name", F.lower("doc_name"))
+    located = best_lines(hits, wanted, lines)
+    return ids.join(located, "key_id").select("query_id", "position", "doc_name", "path", "byte_pos", "n_words")
+
+
 def export_term_counts_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts as ``term#####document<TAB>count`` lines, unexportable names left out."""
     counts = R.term_counts(lines_of(spark, data_dir))

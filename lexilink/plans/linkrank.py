@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lexilink.functions import wiki as W
 from lexilink.operators import graph as G
 from lexilink.operators import wiki as K
-from lexilink.operators.ranking import top_k, with_position
+from lexilink.operators.ranking import top_k, top_k_per_group, with_position
 from lexilink.operators.retrieval import tie_key
 from lexilink.plans.wiki import DEFAULT_WORDS, dump_of, word_matches
 from lexilink.session import cut_lineage, load_table, scratch_path
@@ -161,6 +162,22 @@ def pagerank_boosted_word_search(spark: SparkSession, data_dir: str, words: str
     return ranked.select("position", "page_id", "title", "rank")
 
 
+def best_pages_of_words(dump: DataFrame, k: int = 10, steps: int = STEPS) -> DataFrame:
+    """``word, position, page_id, rank``: for each word the ``k`` pages of highest link rank that use it.
+
+    A page id has the highest rank of all titles on its lines; ids without a
+    title are left out. Contributions are 32-bit floats. Each word's pages are cut
+    to ``k`` before they are shuffled, so no full posting list is built.
+    """
+    dump = cut_lineage(dump)
+    ranks = run_stored(seeded_state(dump), scratch_path(dump.sparkSession, "link-rank-pages"), steps, float32=True)
+    titled = dump.select(W.page_id("line").alias("page_id"), W.title("line").alias("title")).dropna().distinct()
+    pages = titled.join(ranks, "title").groupBy("page_id").agg(F.max("rank").alias("rank"))
+    pairs = K.word_page_pairs(dump).join(pages, "page_id")
+    best = top_k_per_group(pairs, ["word"], k, tie_key("rank", 12).desc(), F.col("page_id").asc())
+    return best.select("word", "position", "page_id", "rank")
+
+
 # Saved-state jobs: a state table ``title, links, rank`` whose titles may repeat.
 
 

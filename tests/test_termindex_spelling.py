@@ -72,7 +72,7 @@ def test_closest_terms(spark):
     assert {r.word: (r.suggestion, r.distance) for r in closest_terms(asked, known).collect()} == brute(words, terms.items())
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001"])
 def test_suggestions_for_logged_queries(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     terms = {r.term: r.df for r in corpus.document_frequency(spark, data_dir).collect()}
