@@ -137,9 +137,10 @@ def top_terms_per_document(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     return best.select("doc_name", "position", "term", "tfidf")
 
 
-def search_corpus(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, k: int | None = None) -> DataFrame:
-    """Ranked TF-IDF hits of one keyword query over the raw corpus, or only the best ``k``."""
-    return R.rank_hits(R.search(index_of(spark, data_dir), query), k=k)
+def search_corpus(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, k: int | None = None,
+                  ratio: str = "floor") -> DataFrame:
+    """Ranked TF-IDF hits of one keyword query over the raw corpus, or only the best ``k``; ``ratio`` as in ``index_of``."""
+    return R.rank_hits(R.search(index_of(spark, data_dir, ratio), query), k=k)
 
 
 def batch_search_top10(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,17 @@ scanning the folder tree itself.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexilink.functions.text import base_name, is_hidden
-
-FILE_SCHEME_LISTING = "path string"
+from lexilink.session import cut_lineage
 
 
 def corpus_lines(lines: DataFrame) -> DataFrame:
@@ -46,31 +49,67 @@ def corpus_size(files: DataFrame) -> DataFrame:
     return files.agg(F.count_distinct("path").alias("n_docs"))
 
 
-def read_corpus_directory(spark: SparkSession, path: str, lower_names: bool = False) -> DataFrame:
-    """Scan a folder tree of text files into ``path, doc_name, line`` rows.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path, size_bytes`` of every file below a folder, hidden and empty ones included.
 
-    Lines split at CRLF, CR or LF. Files and folders whose names start with
-    ``_`` or ``.`` are skipped by the scan. Names arrive URL-encoded from the
-    file index, so they are decoded back to the names as written;
-    ``lower_names`` folds the document names to lower case.
+    Tasks list the folders of one depth at a time, and names stay in tables.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
-    encoded = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
-    rows = text.select(_strip_scheme(decoded).alias("path"), F.col("value").alias("line"))
-    return rows.withColumn("doc_name", F.lower(base_name("path")) if lower_names else base_name("path"))
+    root = _strip_scheme_text(path)
+    found, folders = [], spark.createDataFrame([(root,)], "path string")
+    while not folders.isEmpty():
+        listed = cut_lineage(folders.mapInArrow(_listing(root), "path string, size_bytes long, is_folder boolean"))
+        found.append(listed.filter("not is_folder").select("path", "size_bytes"))
+        folders = listed.filter("is_folder").select("path").repartition(spark.sparkContext.defaultParallelism)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _listing(root: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, start = FileSystem.from_uri(root)
+        prefix = root.removesuffix(start)
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                held = files.get_file_info(FileSelector(folder.removeprefix(prefix)))
+                rows = [(prefix + f.path, f.size or 0, f.type == FileType.Directory) for f in held]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["path", "size_bytes", "is_folder"])
+
+    return work
 
 
 def list_corpus_directory(spark: SparkSession, path: str, lower_names: bool = False) -> DataFrame:
     """Every visible file of a folder tree, empty ones included: ``path, doc_name``.
 
-    Readers give no rows for zero-byte files, so the list comes from the file
-    index that Spark keeps for the scan; it holds names only, never content.
+    Only files whose own name starts with ``_`` or ``.`` are left out, whatever their folders are called.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
-    rows = [(_strip_scheme_text(unquote(f)),) for f in files]
-    listing = spark.createDataFrame(rows, FILE_SCHEME_LISTING)
-    return listing.withColumn("doc_name", F.lower(base_name("path")) if lower_names else base_name("path"))
+    files = list_files(spark, path).select("path").filter(~is_hidden(base_name("path")))
+    return files.withColumn("doc_name", F.lower(base_name("path")) if lower_names else base_name("path"))
+
+
+def read_corpus_directory(spark: SparkSession, path: str, lower_names: bool = False) -> DataFrame:
+    """Scan a folder tree of text files into ``path, doc_name, line`` rows.
+
+    Lines split at CRLF, CR or LF. Files whose names start with ``_`` or ``.``
+    are skipped. Names arrive URL-encoded from the file index, so they are decoded back
+    to the names as written; ``lower_names`` folds the document names to lower case.
+    """
+    return _read_lines(spark, path, list_corpus_directory(spark, path), lower_names)
+
+
+def _read_lines(spark: SparkSession, path: str, listing: DataFrame, lower_names: bool) -> DataFrame:
+    # A scan passes over hidden folders unless they are named: only those few names reach the driver.
+    hidden = F.regexp_extract(F.substring("path", len(_strip_scheme_text(path).rstrip("/")) + 1, 1 << 30), r"^(/.*)?/[_.][^/]*(?=/)", 0)
+    folders = listing.select(hidden.alias("below")).filter("below != ''").distinct().collect()
+    root = path.rstrip("/")
+    named = [root + re.sub(r"([\\{}\[\]*?])", r"\\\1", r.below) for r in folders]
+    rows = None
+    for folder in [root, *named]:
+        text = spark.read.option("recursiveFileLookup", "true").text(folder)
+        decoded = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
+        text = text.select(_strip_scheme(decoded).alias("path"), F.col("value").alias("line"))
+        rows = text if rows is None else rows.unionByName(text)
+    rows = rows.filter(~is_hidden(base_name("path")))
+    return rows.withColumn("doc_name", F.lower(base_name("path")) if lower_names else base_name("path"))
 
 
 def _strip_scheme(c):
@@ -89,7 +128,7 @@ def directory_summary(spark: SparkSession, path: str, lower_names: bool = False)
     """``doc_name, n_files, n_lines`` of a folder tree of text files, zero-byte files included."""
     listing = list_corpus_directory(spark, path, lower_names)
     files = listing.groupBy("doc_name").agg(F.count(F.lit(1)).alias("n_files"))
-    lines = read_corpus_directory(spark, path, lower_names).groupBy("doc_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    lines = _read_lines(spark, path, listing, lower_names).groupBy("doc_name").agg(F.count(F.lit(1)).alias("n_lines"))
     joined = files.join(lines, "doc_name", "full_outer")
     return joined.select(
         "doc_name",

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexilink.functions.formatting import java_double
+from lexilink.operators.validation import UNEXPORTABLE_NAME
 
 TERM_DELIMITER = "#####"
 # Separator after every link of a stored link-rank state (U+20A9 four times).
@@ -111,9 +112,12 @@ def term_score_lines(df: DataFrame, value_col: str, doc_col: str = "doc_name") -
 def write_term_scores(df: DataFrame, path: str, value_col: str, mode: str = "error") -> None:
     """Write term scores as ``term#####document<TAB>value`` text files.
 
-    The default mode refuses to run when the output folder exists.
+    The default mode refuses to run when the output folder exists. A document
+    name that could not be read back from the layout stops the write.
     """
-    term_score_lines(df, value_col).select("line").write.mode(mode).text(path)
+    refused = F.raise_error(F.concat(F.lit("the layout cannot carry the name "), F.col("doc_name")))
+    name = F.when(F.col("doc_name").rlike(UNEXPORTABLE_NAME), refused).otherwise(F.col("doc_name"))
+    term_score_lines(df.withColumn("doc_name", name), value_col).select("line").write.mode(mode).text(path)
 
 
 def doc_score_lines(df: DataFrame, name_col: str = "doc_name", value_col: str = "score") -> DataFrame:

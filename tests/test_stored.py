@@ -70,3 +70,9 @@ def test_postings_lines_sorted_within_files(spark, scratch):
     out = f"{scratch}/postings"
     S.write_postings(df, out)
     assert [r.value for r in spark.read.text(out).collect()] == ["a\t3", "b\t1,2", "c\t4"]
+
+
+def test_names_the_layout_cannot_carry_stop_the_write(spark, scratch):
+    df = spark.createDataFrame([("a", "x.txt", 1), ("a", "#####.txt", 2)], "term string, doc_name string, count long")
+    with pytest.raises(Exception, match="cannot carry the name"):
+        S.write_term_scores(df, scratch + "/bad", "count")
