@@ -9,21 +9,25 @@ sets of similarity 0.8, 8 of 40 values differ on average; the chance that
 every chunk has two errors or more is below 1 in 40,000.
 
 Sets that are equal are merged before the join, so exact copies cost nothing.
-Under the keys of the first chunks all sets are compared with the smallest one.
-What this links is merged, and the other keys follow. Once merging no longer halves the pairs that are left,
-these are unlike texts with a common passage. Their join compares set sizes and whole signatures, cut to four
-bits a value, and gives out only pairs that may be similar, so neither a large group of near copies nor a
-common passage is ever expanded into all its pairs. Every link is confirmed on the full shingle sets.
+Under the keys of the first chunks all sets are compared with the smallest one;
+what this links is merged, and the same is done with all keys. Under the keys
+that still hold several groups are mostly unlike texts with a common passage.
+If two sets are alike, they also share one of their rarest shingles, and the
+shingles of a common passage aren't rare. Sets of these keys are therefore paired only
+if they share such a shingle, belong to different groups and have signatures, cut to four bits
+a value, near enough. Neither a large group of near copies nor a common passage
+is ever expanded into all its pairs. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from math import comb
 from operator import add
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +39,8 @@ from lexilink.session import cut_lineage, load_table
 CHUNKS, VALUES, BITS = 8, 5, 16
 #: Chunks of the first round; it merges most of each large group before the other keys are looked at.
 FIRST_CHUNKS = 2
-#: Pairs for each set in a key's group up to which all remaining pairs are compared at once.
-PAIRS_PER_SET = 4
-#: Sets of one key that a part of the last join holds on its left side.
-PART_SETS = 4096
+#: Counters by which shingles are ordered from rare to common; shingles that share one count together.
+COUNTERS = 1 << 20
 #: Chance that whole signatures hide a pair at the least similarity.
 MISSED = 1 / 100_000
 _RNG = np.random.default_rng(20240229)
@@ -102,23 +104,70 @@ def _signatures(texts: DataFrame, size: int) -> DataFrame:
     return map_rows(texts, sign, "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>, sketch array<long>")
 
 
-def _candidates(rest: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, key``: the rarest shingles of each set, enough for sets of the similarity to share one.
+
+    Any order that is the same for all sets will do, so a table of fixed size is enough to count in.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for packed in batch.column("shingles"):
+                total += np.bincount((np.frombuffer(packed.as_buffer(), np.uint64) % COUNTERS).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(COUNTERS, np.int64)
+    table[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(table)
+
+    def choose(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, packed in rows:
+            own = np.frombuffer(packed, np.uint64)
+            order = np.lexsort((own, shared.value[(own % COUNTERS).astype(np.int64)]))
+            yield doc_id, own[order[: len(own) * (100 - percent) // 100 + 1]].view(np.int64).tolist()
+
+    return map_rows(sets, choose, "doc_id long, keys array<long>").select("doc_id", F.explode("keys").alias("key"))
+
+
+def _with_groups(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Add the ``group`` of each set, its own id if nothing is linked with it yet."""
+    if groups is None:
+        return entries.withColumn("group", F.col("doc_id"))
+    return entries.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id")).drop("component")
+
+
+def _open_keys(grouped: DataFrame) -> DataFrame:
+    """Keys whose sets are in several groups, with their smallest set, its group and the largest group."""
+    sizes = grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"))
+    keys = sizes.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_groups"), F.min("low").alias("low"), F.min_by("group", "low").alias("low_group"),
+        F.max_by("group", F.struct("n", "group")).alias("main"),
+    )
+    return keys.filter("n_groups > 1").drop("n_groups")
+
+
+def _candidates(entries: DataFrame, groups: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different groups under a key whose sizes and signatures allow the similarity.
 
-    A key with very many sets is dealt out to several parts.
+    Sets of a key's largest group meet only those of other groups, not each other.
     """
-    parts = F.ceil(F.col("n") / PART_SETS).cast("int")
+    grouped = _with_groups(entries, groups)
+    rest = cut_lineage(grouped.join(_open_keys(grouped).select("key", "main"), "key"))
     sized = rest.join(signed.select("doc_id", F.col("n_shingles").alias("size"), "sketch"), "doc_id")
     one, other = (
-        sized.select("key", part.alias("part"), *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "group", "size", "sketch")))
-        for side, part in (("a", F.pmod(F.xxhash64("doc_id"), parts).cast("int")), ("b", F.explode(F.sequence(F.lit(0), parts - 1))))
+        sized.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "group", "size", "sketch", "main"))) for side in "ab"
     )
     likely = (
-        (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("group_a") != F.col("group_b"))
+        (F.col("group_a") != F.col("group_b"))
+        & ((F.col("group_b") == F.col("main_b")) | (F.col("doc_id_a") < F.col("doc_id_b")))
         & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
         & (_values_apart("sketch_a", "sketch_b") <= most_apart(percent))
     )
-    return one.join(other, ["key", "part"]).filter(likely).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+    pairs = one.filter("group_a != main_a").join(other, "key").filter(likely)
+    return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -162,42 +211,20 @@ def near_groups(documents: DataFrame, size: int = 5, percent: int = 80, id_col:
             yield doc_id, shingle_set(text, size).tobytes()
 
     sets = cut_lineage(map_rows(texts.join(members, "doc_id", "left_semi"), collect, "doc_id long, shingles binary"))
-    n_sets = sets.count()
-    groups = None  # of the sets linked so far
-    links = None
-    before = None  # pairs left in the round before, once all chunks take part
-    while True:
-        # A key is done once all its sets are in one group.
-        grouped = entries if groups is None else entries.join(groups, "doc_id", "left")
-        label = F.col("doc_id") if groups is None else F.coalesce("component", "doc_id")
-        grouped = grouped.select("key", "doc_id", "place", label.alias("group"))
-        if groups is None:
-            grouped = grouped.filter(F.col("place") < FIRST_CHUNKS * VALUES)
-        sizes = grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"))
-        open_keys = sizes.groupBy("key").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.min_by("group", "low").alias("low_group"),
-            F.min("low").alias("low"), F.count(F.lit(1)).alias("n_groups"),
-        ).filter("n_groups > 1")
-        open_keys = cut_lineage(open_keys)
-        pairs = open_keys.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
-        if not pairs and groups is not None:
-            break
-        rest = grouped.join(open_keys.select("key", "low", "low_group", "n"), "key")
-        last = groups is not None and (
-            pairs <= PAIRS_PER_SET * CHUNKS * VALUES * n_sets or before is not None and 2 * pairs > before
-        )
-        if last:
-            found = _candidates(rest, signed, percent)
+    groups = links = None  # of the sets linked so far
+    for places in (FIRST_CHUNKS * VALUES, CHUNKS * VALUES, None):
+        if places:
+            grouped = _with_groups(entries.filter(F.col("place") < places), groups)
+            found = grouped.join(_open_keys(grouped), "key").filter("group != low_group")
+            found = found.select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
         else:
-            found = rest.filter("group != low_group").select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
-            if groups is not None:
-                before = pairs
-                entries = cut_lineage(rest.filter("doc_id != low").select("key", "doc_id", "place"))
-        new = _confirmed(found.select("a", "b").distinct(), sets, percent)
+            grouped = _with_groups(entries, groups)
+            unsettled = grouped.join(_open_keys(grouped).select("key"), "key", "left_semi").select("doc_id").distinct()
+            rarest = _rarest(cut_lineage(sets.join(unsettled, "doc_id", "left_semi")), percent)
+            found = _candidates(rarest, groups, signed, percent)
+        new = _confirmed(found.distinct(), sets, percent)
         links = cut_lineage(new if links is None else links.unionByName(new))
         groups = connected_components(links).withColumnRenamed("vertex", "doc_id")
-        if last:
-            break
     classes = first.select(*same, F.col("doc_id").alias("low"))
     classes = classes.join(groups.withColumnRenamed("doc_id", "low"), "low", "left")
     classes = classes.select(*same, F.coalesce("component", "low").alias("low"))
