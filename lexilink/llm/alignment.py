@@ -15,9 +15,6 @@ counts can be sent to every task.
 
 from __future__ import annotations
 
-import os
-import re
-import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -30,24 +27,25 @@ from sentencepiece import SentencePieceProcessor
 
 from lexilink.llm.chat import token_bytes
 from lexilink.llm.rows import map_rows, tokenizer_file
-from lexilink.llm.tokens import REMEMBERED_PIECES, text_encoder
+from lexilink.llm.tokens import text_encoder
 from lexilink.session import cut_lineage, load_table
 
 #: Tokens that a task aligns at once.
-HELD_TOKENS = 1 << 18
+HELD_TOKENS = 1 << 16
 SPACE = "▁"
-#: A word with the spaces before it; no piece reaches over the start of one.
-PIECES = re.compile(" *[^ ]+| +").findall
 
 
 class ByteTokens:
     """Tokens of a byte-level tokenizer file; strings of special tokens are plain text."""
 
     def __init__(self, path: str):
-        self.encode = text_encoder(path, True).encode
+        self.encoder = text_encoder(path, True)
         known, own = token_bytes(path)
         self.bytes = known[:own]
 
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(self.encoder.encode(text), np.uint32)
+
 
 class PieceTokens:
     """Tokens of a sentence-piece model that adds a space before a text."""
@@ -55,24 +53,14 @@ class PieceTokens:
     def __init__(self, path: str):
         self.library = SentencePieceProcessor(model_file=path)
         pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
-        if any(SPACE in p.lstrip(SPACE) for p in pieces):
-            raise ValueError("pieces must not reach over the start of a word")
         self.bytes = [
             bytes([int(p[3:-1], 16)]) if self.library.is_byte(i) else b"" if self.library.is_control(i) else p.replace(SPACE, " ").encode()
             for i, p in enumerate(pieces)
         ]
-        self.known = {" ": struct.pack("<I", self.library.piece_to_id(SPACE))}
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text that starts with a space, as little-endian unsigned 32-bit integers."""
-        pieces, known = PIECES(text), self.known
-        if len(known) > REMEMBERED_PIECES:
-            self.known = known = {" ": known[" "]}
-        if new := list(set(pieces).difference(known)):
-            # The library puts the first space back.
-            found = self.library.encode([p[1:] for p in new], num_threads=1)
-            known.update(zip(new, (struct.pack(f"<{len(ids)}I", *ids) for ids in found)))
-        return b"".join(map(known.__getitem__, pieces))
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a text that starts with a space, which the library puts back."""
+        return np.array(self.library.encode(text[1:]), np.uint32)
 
 
 class Aligner:
@@ -90,7 +78,7 @@ class Aligner:
         """Ids by both tokenizers of a space and the text; none if either can't give back its bytes."""
         spaced = f" {text}"
         if text and SPACE not in text:
-            found = [np.frombuffer(side.encode(spaced), np.uint32) for side in self.sides]
+            found = [side.encode(spaced) for side in self.sides]
             whole = spaced.encode()
             if all(b"".join(map(side.bytes.__getitem__, ids.tolist())) == whole for side, ids in zip(self.sides, found)):
                 return found
