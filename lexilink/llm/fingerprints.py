@@ -91,19 +91,20 @@ def fingerprint_report(texts: DataFrame) -> DataFrame:
     edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next,
     the likeness to the edited text and to the document next_id.
     """
-    both = texts.select("doc_id", F.posexplode(F.array("text", "edited")).alias("edited", "text"))
-    prints = fingerprints(both, ["doc_id", "edited"])
+    # The facts travel with each text as part of its key, so that texts are read once.
+    facts = [
+        "doc_id", "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+    ]
+    both = texts.select(*facts, F.posexplode(F.array("text", "edited")).alias("edited", "text"))
+    known = ["doc_id", "next_id", "n_chars", "edited_sha256"]
     # Stored, since it is joined twice: as each document's own and as the next one's.
-    sides = cut_lineage(prints.groupBy("doc_id").agg(*(
+    sides = cut_lineage(fingerprints(both, [*known, "edited"]).groupBy(*known).agg(*(
         F.any_value(F.when(F.col("edited") == i, F.struct("high", "low", "fingerprint")), True).alias(name)
         for i, name in enumerate(("own", "changed"))
     )))
-    facts = texts.select(
-        "doc_id", "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-    )
     following = sides.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
-    return facts.join(sides, "doc_id").join(following, "next_id").select(
+    return sides.join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", F.col("own.fingerprint").alias("fingerprint"),
         F.col("changed.fingerprint").alias("edited_fingerprint"),
         likeness("own", "changed").alias("near_edited"), likeness("own", "following").alias("near_next"),
