@@ -42,6 +42,21 @@ def _by_document(doc_ids: np.ndarray, positions: np.ndarray) -> Iterator[tuple[n
     return doc_ids[starts], np.diff(np.append(starts, len(doc_ids)))
 
 
+def _by_group(values: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(group, kind="stable")
+    return values[order], group[order]
+
+
+def _packed(positions: np.ndarray) -> bytes:
+    """Steps between positions, all first bytes before all second ones: mostly zeros, which shuffles compress."""
+    return np.diff(positions.astype(np.uint32), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(packed, np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def _sent(doc_ids: np.ndarray, positions: np.ndarray, hashes: np.ndarray, groups: int) -> Iterator[tuple]:
     """Rows for the groups: hashes met once with their places; of the others one hash without a place, and their places."""
     order = np.argsort(hashes, kind="stable")
@@ -51,28 +66,25 @@ def _sent(doc_ids: np.ndarray, positions: np.ndarray, hashes: np.ndarray, groups
     single = np.zeros(len(hashes), bool)
     single[order[first & last]] = True
     witnesses = ordered[first & ~last]
-    group_of = (hashes % np.uint64(groups)).astype(np.int32)
-    own = np.flatnonzero(single)
-    own = own[np.argsort(group_of[own], kind="stable")]
-    bounds = np.searchsorted(group_of[own], np.arange(groups + 1))
-    witness_group = (witnesses % np.uint64(groups)).astype(np.int32)
-    known = np.flatnonzero(~single)
-    for group in range(groups):
-        part = own[bounds[group] : bounds[group + 1]]
-        ids, counts = _by_document(doc_ids[part], positions[part])
-        extra = witnesses[witness_group == group]
-        yield (group, np.concatenate([hashes[part], extra]).tobytes(), ids.tobytes(),
-               counts.astype(np.uint32).tobytes(), positions[part].tobytes())
-        if len(settled := known[known % groups == group]):
-            ids, counts = _by_document(doc_ids[settled], positions[settled])
-            yield group, b"", ids.tobytes(), counts.astype(np.uint32).tobytes(), positions[settled].tobytes()
+    own, known = np.flatnonzero(single), np.flatnonzero(~single)
+    own, own_group = _by_group(own, (hashes[own] % np.uint64(groups)).astype(np.int64))
+    witnesses, witness_group = _by_group(witnesses, (witnesses % np.uint64(groups)).astype(np.int64))
+    known, known_group = _by_group(known, known % groups)
+    present = np.unique(np.concatenate([own_group, witness_group, known_group]))
+    parts = [zip(*(np.searchsorted(g, present, side).tolist() for side in ("left", "right"))) for g in (own_group, witness_group, known_group)]
+    for group, own_part, witness_part, known_part in zip(present.tolist(), *parts):
+        part, extra, settled = own[slice(*own_part)], witnesses[slice(*witness_part)], known[slice(*known_part)]
+        for places, asked in ((part, np.concatenate([hashes[part], extra]).tobytes()), (settled, b"")):
+            if asked or len(places):
+                ids, counts = _by_document(doc_ids[places], positions[places])
+                yield group, asked, ids.tobytes(), counts.astype(np.uint32).tobytes(), _packed(positions[places])
 
 
 def _repeated(key: tuple, table: pa.Table) -> pa.Table:
     """Places of one group's hashes that occur at least twice, or that were settled before."""
     hashes, ids, places, asked = [], [], [], []
     for row in table.to_pylist():
-        own = np.frombuffer(row["positions"], np.uint32)
+        own = _unpacked(row["positions"])
         documents = np.repeat(np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["counts"], np.uint32))
         found = np.frombuffer(row["hashes"], np.uint64)
         hashes.append(found)
