@@ -44,3 +44,11 @@ def test_repeated_rows_and_null_ids(spark, sf0001):
     assert sorted(str(r.doc_id) for r in part.collect()) == [doc_id for doc_id, _ in left]
     alone = dict(STAGES)["substring_dedup"](spark, docs.filter("doc_id is null or doc_id < 3"), sf0001)
     assert sorted((str(r.doc_id), r.text) for r in alone.collect()) == left
+
+
+def test_columns_named_like_those_of_a_stage(spark, sf0001):
+    names = ["n_lines", "dropped", "_id", "_copy", "_key", "n_words", "n_removed", "positions", "carried", "a b"]
+    docs = spark.createDataFrame([(1, "a b", *names), (2, None, *names)], ", ".join(["doc_id long", "text string", *(f"`{n}` string" for n in names)]))
+    for name, stage in STAGES[1:4]:
+        kept = cut_lineage(stage(spark, docs, sf0001))
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect())), name
