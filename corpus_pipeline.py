@@ -22,15 +22,18 @@ from lexilink.llm.toxicity import train, without_toxic
 from lexilink.session import cut_lineage, load_table
 
 
-def _others(docs: DataFrame) -> tuple[str, ...]:
-    return tuple(c for c in docs.columns if c not in ("doc_id", "text"))
+def _carried(docs: DataFrame) -> DataFrame:
+    """Documents with all other columns in one, so that their names never clash with a stage's own."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others or [F.lit(0).alias("none")]).alias("carried"))
 
 
-def _like(cleaned: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with the character count of the new text."""
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(*docs.columns)
+def _restored(cleaned: DataFrame, docs: DataFrame, counted: bool = True) -> DataFrame:
+    """The columns of ``docs`` again; ``counted`` renews the character count for a new text."""
+    return cleaned.select(*(
+        F.length("text").cast("long").alias(c) if counted and c == "n_chars" else F.col(c if c in ("doc_id", "text") else f"carried.c{i}").alias(c)
+        for i, c in enumerate(docs.columns)
+    ))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -57,21 +60,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts lines whose template recurs in many surroundings; every document stays."""
-    return _like(drop_template_lines(docs, _others(docs)), docs)
+    return _restored(drop_template_lines(_carried(docs), ("carried",)), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group that shares most of its five-word shingles."""
-    keyed = _keyed(docs)
+    keyed = _keyed(_carried(docs))
     kept = near_groups(keyed, id_col="_key").filter("doc_id = component_id").select(F.col("doc_id").alias("_key"))
-    return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
+    return _restored(keyed.join(kept, "_key", "left_semi"), docs, counted=False)
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of 35 words or more that occur anywhere else; every document stays, a repeated row once."""
-    keyed = _keyed(docs).withColumnsRenamed({"doc_id": "_id", "_key": "doc_id"})
-    cleaned = remove_repeats(keyed, keep=("_id", *_others(docs)))
-    return _like(cleaned.drop("doc_id").withColumnRenamed("_id", "doc_id"), docs)
+    keyed = _keyed(_carried(docs)).select("text", F.struct("doc_id", "carried.*").alias("carried"), F.col("_key").alias("doc_id"))
+    cleaned = remove_repeats(keyed, keep=("carried",))
+    return _restored(cleaned.withColumn("doc_id", F.col("carried.doc_id")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
