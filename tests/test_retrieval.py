@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexilink.operators import retrieval as R
 from lexilink.operators.ranking import top_k_per_group, with_position
+from lexilink.plans import corpus
 
 # Five made-up documents; e.txt is empty but counts in N.
 DOCS = [
@@ -98,3 +99,9 @@ def test_batch_search_scores_repeated_queries_once(spark, small):
     assert sorted(by_q[1]) == sorted(by_q[2]) == [(1, "a.txt"), (2, "b.txt")]
     assert sorted(by_q[4]) == [(1, "c.txt"), (2, "d.txt")]
     assert 3 not in by_q
+
+
+def test_search_with_the_real_ratio_adds_the_weights_of_that_index(spark, sf0001):
+    real = corpus.tfidf_index_real_ratio(spark, sf0001).filter(F.col("term").isin("eran", "shen"))
+    want = {r.doc_name: round(r.s, 9) for r in real.groupBy("doc_name").agg(F.sum("tfidf").alias("s")).collect()}
+    assert {r.doc_name: round(r.score, 9) for r in corpus.search_corpus(spark, sf0001, "eran shen", ratio="real").collect()} == want
