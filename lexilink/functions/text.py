@@ -58,10 +58,15 @@ def split_lines(text: Column | str) -> Column:
     )
 
 
-def query_words(query: Column | str) -> Column:
-    """Words of a typed query: split at single spaces, lowercase, drop empty and repeated words."""
+def typed_words(query: Column | str) -> Column:
+    """Words of a typed query in order: split at single spaces, lowercase, empty ones dropped."""
     parts = F.transform(F.split(_col(query), " ", -1), lambda w: F.lower(w))
-    return F.array_distinct(F.filter(parts, lambda w: w != ""))
+    return F.filter(parts, lambda w: w != "")
+
+
+def query_words(query: Column | str) -> Column:
+    """The words of a typed query, repeated ones once."""
+    return F.array_distinct(typed_words(query))
 
 
 def python_query_words(query: str | None) -> list[str]:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexilink.functions.text import query_words, utc_hour
-from lexilink.operators.ranking import top_k
+from lexilink.functions.text import query_words, typed_words, utc_hour
+from lexilink.operators.ranking import top_k, top_k_per_group
 
 
 def unique_queries(queries: DataFrame) -> DataFrame:
@@ -57,6 +57,23 @@ def heavy_hitter_words(queries: DataFrame, min_share: float = 0.005) -> DataFram
     return shares.filter(F.col("share") >= min_share)
 
 
+def completions(queries: DataFrame, k: int = 5) -> DataFrame:
+    """``typed, position, completion, n_queries``: for every beginning of a logged query the ``k`` most frequent ones.
+
+    Queries are compared in lower case with single spaces between words. Equal
+    ones are counted before their beginnings are made, and each beginning is cut
+    to ``k`` queries before the shuffle, so a first letter that a third of all queries
+    share stays small.
+    """
+    asked = queries.filter(F.col("query").isNotNull()).select("query_id", "query").distinct()
+    forms = asked.select(F.array_join(typed_words("query"), " ").alias("completion")).filter("completion != ''")
+    counted = forms.groupBy("completion").agg(F.count(F.lit(1)).alias("n_queries"))
+    ends = F.explode(F.sequence(F.lit(1), F.length("completion")))
+    typed = counted.select("*", ends.alias("_end")).withColumn("typed", F.substring("completion", F.lit(1), F.col("_end")))
+    best = top_k_per_group(typed, ["typed"], k, F.desc("n_queries"), F.asc("completion"))
+    return best.select("typed", "position", "completion", "n_queries")
+
+
 def unique_judgments(judgments: DataFrame) -> DataFrame:
     """One row per ``judgment_id`` (repeated rows are identical)."""
     return judgments.select("judgment_id", "query_id", "doc_name", "assessor_id", "grade").distinct()

@@ -79,7 +79,11 @@ def inverse_document_frequency(freq: DataFrame, n_docs: DataFrame, ratio: str =
 
 def tfidf_index(lines: DataFrame, n_docs: DataFrame, ratio: str = "floor") -> DataFrame:
     """``term, doc_name, tf, wf, df, idf, tfidf`` over lowercased document names."""
-    counts = term_weights(folded_term_counts(lines))
+    return weighted_index(term_weights(folded_term_counts(lines)), n_docs, ratio)
+
+
+def weighted_index(counts: DataFrame, n_docs: DataFrame, ratio: str = "floor") -> DataFrame:
+    """The index of term counts that carry their ``wf`` already."""
     idf = inverse_document_frequency(document_frequency(counts), n_docs, ratio)
     return counts.join(idf, "term").withColumn("tfidf", F.col("wf") * F.col("idf"))
 

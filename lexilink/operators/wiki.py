@@ -65,6 +65,20 @@ def node_titles(dump: DataFrame) -> DataFrame:
     return node_rows(dump).select("title").distinct()
 
 
+def meant_pages(targets: DataFrame, titles: DataFrame) -> DataFrame:
+    """Add ``page`` to link targets: the title that equals the target's name, or else the first one in any case.
+
+    The name is what stands before an alias (``|``) or a section (``#``), without
+    spaces around it. ``page`` is null where no title fits.
+    """
+    before = F.substring_index(F.substring_index("target", "|", 1), "#", 1)
+    named = targets.withColumn("_name", F.btrim(before, F.lit(" "))).withColumn("_folded", F.lower("_name"))
+    exact = titles.select(F.col("title").alias("_name"), F.col("title").alias("_exact"))
+    folded = titles.groupBy(F.lower("title").alias("_folded")).agg(F.min("title").alias("_similar"))
+    found = named.join(exact, "_name", "left").join(folded, "_folded", "left")
+    return found.select(*targets.columns, F.coalesce("_exact", "_similar").alias("page"))
+
+
 def word_page_pairs(dump: DataFrame) -> DataFrame:
     """Distinct ``word, page_id`` pairs of lines that carry a page id."""
     rows = dump.select(W.page_id("line").alias("page_id"), W.alpha_words("line").alias("words"))

@@ -17,6 +17,7 @@ from lexilink.operators import retrieval as R
 from lexilink.operators import similarity as S
 from lexilink.operators.blocksearch import best_matches, block_postings
 from lexilink.operators.hitlines import best_lines
+from lexilink.operators.phrases import phrase_search
 from lexilink.operators.ranking import top_k, top_k_per_group
 from lexilink.operators.spelling import suggest_for_unmatched
 from lexilink.operators.validation import UNEXPORTABLE_NAME
@@ -177,6 +178,12 @@ def search_hit_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.join(located, "key_id").select("query_id", "position", "doc_name", "path", "byte_pos", "n_words")
 
 
+def phrase_search_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that use each logged query of several words most often as an exact phrase."""
+    lines = lines_of(spark, data_dir).withColumn("doc_name", F.lower("doc_name"))
+    return phrase_search(load_table(spark, data_dir, "search_queries"), lines)
+
+
 def export_term_counts_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts as ``term#####document<TAB>count`` lines, unexportable names left out."""
     counts = R.term_counts(lines_of(spark, data_dir))

@@ -8,8 +8,8 @@ from lexilink.operators import evaluation as E
 from lexilink.operators import querylog as Q
 from lexilink.operators import relevance
 from lexilink.operators import retrieval as R
-from lexilink.plans.corpus import index_of
-from lexilink.session import load_table
+from lexilink.plans.corpus import index_of, lines_of, n_docs_of
+from lexilink.session import cut_lineage, load_table
 
 
 def queries_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,11 @@ def approx_query_word_heavy_hitters(spark: SparkSession, data_dir: str) -> DataF
     return Q.heavy_hitter_words(queries_of(spark, data_dir), 0.005)
 
 
+def query_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup table of a search box: the five most frequent queries for everything typed so far."""
+    return Q.completions(queries_of(spark, data_dir))
+
+
 def judgment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query and document pairs graded by several assessors, with their grade spread."""
     return Q.judgment_agreement(judgments_of(spark, data_dir)).select(
@@ -58,6 +63,20 @@ def search_ndcg_at_10(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.ndcg_at_k(judged_hits(spark, data_dir), queries_of(spark, data_dir), judgments_of(spark, data_dir))
 
 
+def compare_idf_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean nDCG at ten with the truncated and with the real IDF ratio, and how many queries each ranks better."""
+    judgments = judgments_of(spark, data_dir)
+    queries = queries_of(spark, data_dir).join(judgments.select("query_id").distinct(), "query_id", "left_semi")
+    queries = cut_lineage(queries.select("query_id", "query"))
+    # The corpus is tokenized once for both indexes.
+    counts = cut_lineage(R.term_weights(R.folded_term_counts(lines_of(spark, data_dir))))
+    quality = []
+    for ratio in ("floor", "real"):
+        index = R.weighted_index(counts, n_docs_of(spark, data_dir), ratio)
+        hits = R.batch_search(index, queries, k=10)
+        quality.append(E.ndcg_at_k(hits, queries, judgments).withColumnRenamed("ndcg", ratio))
+    return E.compare_rankings(quality[0].join(quality[1], "query_id"), "floor", "real")
+
 
 def learned_relevance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear relevance score per judged pair, fitted on training queries, with held-out pairs marked."""

@@ -117,6 +117,12 @@ def broken_links_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def broken_link_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every broken link target with the page it means, if there is one."""
+    broken = broken_links_report(spark, data_dir).select("target", "occurrences")
+    return K.meant_pages(broken, K.node_titles(dump_of(spark, data_dir)))
+
+
 def link_degree_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-degree, in-degree and distinct other in-linking titles of every node title."""
     dump = dump_of(spark, data_dir)
