@@ -16,7 +16,8 @@ number of steps from the 1 / N seed is part of the answer.
 After the first step the graph no longer changes, so the iteration keeps it as
 a weighted edge table ``src, dst, weight`` (repeats collapsed into the weight,
 edges to non-titles dropped once) and carries only ``title, rank`` between
-steps. Each step is one join and one aggregate whose map-side partial sums
+steps. The edges are stored in buckets of their source, so that only ranks move.
+Each step is one join and one aggregate whose map-side partial sums
 absorb hub pages; the ranks are cut from their lineage after every step by a
 reliable checkpoint or by a written state table.
 """
@@ -28,7 +29,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexilink.session import cut_lineage
+from lexilink.session import cut_lineage, scratch_path
+from lexilink.sources.buckets import write_bucketed
 
 DAMPING = 0.85
 
@@ -153,7 +155,7 @@ def iterate(
     if first_step > steps:
         return state.groupBy("title").agg(F.first("rank").alias("rank"))
     keep = on_step or (lambda k, ranks: cut_lineage(ranks))
-    graph_edges = cut_lineage(edges(state))
+    graph_edges = write_bucketed(edges(state), scratch_path(state.sparkSession, "edges"), "src")
     ranks = keep(first_step, step_ranks(state, float32, damping))
     for k in range(first_step + 1, steps + 1):
         ranks = keep(k, edge_step(ranks, graph_edges, float32, damping).select("title", "rank"))

@@ -3,7 +3,7 @@
 A stored run keeps, under one folder:
 
 * ``seed`` - the seeded node rows ``title, links, rank`` (written once);
-* ``edges`` - the merged, weighted edge table the steps read (written once);
+* ``edges`` - the merged, weighted edge table the steps read, in buckets of the source (written once);
 * ``ranks/slot=0`` and ``ranks/slot=1`` - ``title, rank, step`` after the last
   two steps; a step overwrites the slot the step before did not use.
 
@@ -25,6 +25,7 @@ from lexilink.operators.ranking import top_k, top_k_per_group, with_position
 from lexilink.operators.retrieval import tie_key
 from lexilink.plans.wiki import DEFAULT_WORDS, dump_of, word_matches
 from lexilink.session import cut_lineage, load_table, scratch_path
+from lexilink.sources.buckets import read_bucketed, write_bucketed
 from lexilink.sources.versions import committed, version_path
 
 STEPS = 10
@@ -66,13 +67,13 @@ def run_stored(
     if done is None:
         state.write.mode("overwrite").parquet(f"{store}/seed")
         seed = spark.read.parquet(f"{store}/seed")
-        G.edges(seed).write.mode("overwrite").parquet(f"{store}/edges")
+        edges = write_bucketed(G.edges(seed), f"{store}/edges", "src")
         ranks = _save(spark, store, 1, G.step_ranks(seed, float32, damping))
         current = 1
     else:
         current, slot = done
         ranks = spark.read.parquet(f"{store}/ranks/slot={slot}").select("title", "rank")
-    edges = spark.read.parquet(f"{store}/edges")
+        edges = read_bucketed(spark, f"{store}/edges", "src")
     while current < steps and (stop_after is None or current < stop_after):
         current += 1
         ranks = _save(spark, store, current, G.edge_step(ranks, edges, float32, damping).select("title", "rank"))
@@ -132,7 +133,7 @@ def pagerank_until_converged(
     state = seeded_state(dump_of(spark, data_dir))
     seed = state.groupBy("title").agg(F.max("rank").alias("_before"))
     root = scratch_path(spark, "link-rank-converge")
-    edges = cut_lineage(G.edges(state), f"{root}/edges")
+    edges = write_bucketed(G.edges(state), f"{root}/edges", "src")
     first = G.step_ranks(state).join(seed, "title").withColumn("change", F.abs(F.col("rank") - F.col("_before")))
     # Steps alternate between two slots; a step reads the slot the other one wrote.
     ranks, change = _write_step(first.select("title", "rank", "change"), f"{root}/slot=1")

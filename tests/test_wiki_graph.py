@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lexilink.operators import graph as G
 from lexilink.operators import wiki as K
 from lexilink.plans.linkrank import run_stored, seeded_state, sort_page_ranks
+from lexilink.session import cut_lineage
+from lexilink.sources.buckets import read_bucketed, write_bucketed
 
 # A made-up four-page dump plus one blank line, so N is 5.
 DUMP = [
@@ -117,6 +119,22 @@ def test_first_pages_equal_the_full_ranking(spark, sf0001):
     assert sort_page_ranks(spark, sf0001, k=10).orderBy("position").collect() == ranked
 
 
+def test_edges_stay_where_they_are(spark, scratch):
+    state = seeded_state(_dump(spark, DUMP))
+    edges = write_bucketed(G.edges(state), f"{scratch}/edges", "src")
+    assert sorted(edges.collect()) == sorted(G.edges(state).select(*edges.columns).collect())
+    ranks = cut_lineage(G.step_ranks(state))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for table in (edges, read_bucketed(spark, f"{scratch}/edges", "src")):
+            plan = G.edge_step(ranks, table)._jdf.queryExecution().executedPlan().toString()
+            # One exchange for the ranks, one for what each page receives.
+            assert plan.count("Exchange hashpartitioning(src") == 1 and plan.count("Exchange") == 2, plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_damping_factor(spark):
     state = spark.createDataFrame([("a", ["b"], 1.0), ("b", ["a", "c"], 1.0)], "title string, links array<string>, rank double")
     ranks = {r.title: r["rank"] for r in G.iterate(state, 2, damping=0.5).collect()}
