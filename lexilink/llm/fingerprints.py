@@ -89,7 +89,8 @@ def fingerprint_report(texts: DataFrame) -> DataFrame:
 
     ``texts`` has doc_id, next_id, text and edited. Returns doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next,
-    the likeness to the edited text and to the document next_id.
+    the likeness to the edited text and to the document next_id, null if there is
+    none. Equal rows are one; of several texts of the next id one is compared. An id may be null.
     """
     # The facts travel with each text as part of its key, so that texts are read once.
     facts = [
@@ -103,8 +104,8 @@ def fingerprint_report(texts: DataFrame) -> DataFrame:
         F.any_value(F.when(F.col("edited") == i, F.struct("high", "low", "fingerprint")), True).alias(name)
         for i, name in enumerate(("own", "changed"))
     )))
-    following = sides.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
-    return sides.join(following, "next_id").select(
+    following = sides.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("own").alias("following"))
+    return sides.join(following, "next_id", "left").select(
         "doc_id", "n_chars", "edited_sha256", F.col("own.fingerprint").alias("fingerprint"),
         F.col("changed.fingerprint").alias("edited_fingerprint"),
         likeness("own", "changed").alias("near_edited"), likeness("own", "following").alias("near_next"),

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexilink.llm.identity import with_key
 from lexilink.llm.rows import map_rows
 from lexilink.llm.words import run_hashes, split_words, word_hashes
 from lexilink.session import load_table
@@ -189,7 +190,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, keep: tuple[str,
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts and a digest of what is left of each document without its repeated 35-word passages."""
-    left = remove_repeats(load_table(spark, data_dir, "documents"))
+    """Word counts and a digest of what is left of each document without its repeated 35-word passages.
+
+    A repeated row counts once. Texts without an id, and further texts of one id, are documents of their own.
+    """
+    documents = with_key(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+    left = remove_repeats(documents.withColumnRenamed("doc_id", "own_id"), keep=("own_id",), id_col="_key")
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " "))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+    return left.select(F.col("own_id").alias("doc_id"), "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))

@@ -42,7 +42,7 @@ class PivotTable:
         self.pivots, self.distances = np.array(chosen), np.array(distances)
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and products of the k best vectors other than the query's own, ties to smaller ids."""
+        """Ids and products of the k best vectors other than the query itself, ties to smaller ids."""
         point = query.astype(np.float64)
         to_pivots = np.sqrt(np.square(self.pivots - point).sum(1))
         apart = np.abs(self.distances - to_pivots[:, None]).max(0)
@@ -54,7 +54,9 @@ class PivotTable:
         start, size = 0, 4 * k
         while start < len(order) and (len(rows) < k or scores[-1] <= bound[order[start]]):
             taken = order[start : start + size]
-            taken, start, size = taken[self.ids[taken] != query_id], start + size, 2 * size
+            own = self.ids[taken] == query_id
+            own[own] = (self.vectors[taken[own]] == query).all(1)
+            taken, start, size = taken[~own], start + size, 2 * size
             rows, scores = np.concatenate([rows, taken]), np.concatenate([scores, self.vectors[taken] @ query])
             top = np.lexsort((self.ids[rows], -scores))[:k]
             rows, scores = rows[top], scores[top]
@@ -77,12 +79,14 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20, block: int
 
     Both tables have ``vec_id`` (long) and ``vector`` (array of long); null and
     empty vectors take no part, and only vectors with as many components as the query
-    are compared with it. A vector with the query's own id is left out. Returns
+    are compared with it. Rows without an id take no part either. A query's own
+    row is left out with its copies; another vector with the same id is a match like
+    others. Repeated queries count once, and different ones with one id share a list. Returns
     query_id, rank (from 1), vec_id and score, ties to the smaller vec_id; a
     query with fewer candidates has fewer rows. Memory depends on ``block``:
     every block of queries meets every block of vectors in a group of its own.
     """
-    sides = [df.filter(F.size("vector") > 0).select("vec_id", "vector") for df in (queries, vectors)]
+    sides = [df.filter((F.size("vector") > 0) & F.col("vec_id").isNotNull()).select("vec_id", "vector") for df in (queries, vectors)]
     blocks = [max(1, -(-df.count() // block)) for df in sides]
     keys = ["_size", "_query_block", "_vector_block"]
     dealt = []
@@ -97,8 +101,9 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20, block: int
         if asked.num_rows and stored.num_rows:
             size = asked.column("_size")[0].as_py()
             table = PivotTable(stored.column("vec_id").to_numpy(), _array(stored.column("vector"), size))
-            for query_id, query in zip(asked.column("vec_id").to_numpy(), _array(asked.column("vector"), size)):
-                ids, scores = table.best(query_id, query, k)
+            queries = np.column_stack([asked.column("vec_id").to_numpy(), _array(asked.column("vector"), size)])
+            for query_id, *query in np.unique(queries, axis=0):
+                ids, scores = table.best(query_id, np.array(query), k)
                 found.append((np.full(len(ids), query_id), ids, scores))
         columns = [np.concatenate(c) for c in zip(*found)] or [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))

@@ -18,6 +18,14 @@ def test_likeness_follows_shared_text(spark):
     assert sum(r.near_edited > r.near_next for r in report) >= 39
 
 
+def test_report_of_repeated_and_missing_ids(spark):
+    rows = [(1, 2, "a b", "a"), (1, 2, "a b", "a"), (2, None, "a b", None), (None, 1, "c", "c"), (3, 9, "c", "c")]
+    report = fingerprint_report(spark.createDataFrame(rows, "doc_id long, next_id long, text string, edited string")).collect()
+    found = {r.doc_id: (r.n_chars, r.near_edited == 1, r.near_next) for r in report}
+    assert len(report) == 4 and found[1] == (3, False, 1.0) and found[2] == (3, False, None)
+    assert found[3] == (1, True, None) and found[None][2] < 1
+
+
 def test_odd_texts(spark):
     rows = [(1, None), (2, ""), (3, "a b"), (4, "a \n b"), (5, "a b"), (5, "a b"), (6, "word " * 50000), (7, "é"), (None, "é")]
     df = spark.createDataFrame([(k, t, 0) for k, t in rows], "doc_id long, text string, high int")

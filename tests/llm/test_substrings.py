@@ -31,6 +31,14 @@ def test_documents(spark, sf0001, sf001):
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in repeated_passages(spark, folder).collect()} == expected
 
 
+def test_repeated_and_missing_ids(spark, tmp_path):
+    words = {name: " ".join(f"{name}{i}" for i in range(50)) for name in "abcd"}
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "d"), (3, "c")]
+    spark.createDataFrame([(i, words[n]) for i, n in rows], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted((str(r.doc_id), r.n_words, r.n_removed) for r in repeated_passages(spark, str(tmp_path)).collect())
+    assert got == [("1", 50, 0), ("2", 50, 0), ("2", 50, 50), ("3", 50, 50), ("None", 50, 0)]
+
+
 def test_odd_texts(spark):
     rng = random.Random(5)
     shared = [" ".join(rng.choices("abc", k=n)) for n in (24, 25, 26, 60)]

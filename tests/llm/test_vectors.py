@@ -32,3 +32,11 @@ def test_odd_vectors_in_many_blocks(spark):
     sound = [(i, [math.floor(64 * x) for x in v]) for i, v in rows if i < 100 or i > 104]
     assert {tuple(r) for r in top_products(df, df, k=4, block=7).collect()} == brute(sound, sound, 4)
     assert top_products(df.limit(0), df).count() == 0
+
+
+def test_missing_and_repeated_ids(spark):
+    rows = [(1, [1, 2]), (1, [1, 2]), (1, [9, 9]), (2, [3, 1]), (None, [50, 50]), (3, [0, 1])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    for block in (1, 8192):
+        found = top_products(df.filter("vec_id is null or vector[0] = 1"), df, k=3, block=block)
+        assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1, 27), (1, 2, 2, 5), (1, 3, 3, 2)]
