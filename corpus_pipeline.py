@@ -11,9 +11,10 @@ document of its own, and so is each text of an id that has several.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexilink.llm.identity import with_key
 from lexilink.llm.lines import drop_template_lines
 from lexilink.llm.near import near_groups
 from lexilink.llm.packing import place_documents
@@ -36,23 +37,6 @@ def _restored(cleaned: DataFrame, docs: DataFrame, counted: bool = True) -> Data
     ))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Every document once, with a unique ``_key``: its id, or for other texts of an id and without one a larger number."""
-    odd = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 or doc_id is null").select("doc_id")
-    if odd.isEmpty():
-        return docs.withColumn("_key", F.col("doc_id"))
-    odd = cut_lineage(odd).withColumnRenamed("doc_id", "_odd")
-    same = F.col("doc_id").eqNullSafe(F.col("_odd"))
-    digest = F.xxhash64("doc_id", "text")
-    # Without an id each text is a group of its own, so that no group grows with their number.
-    of_id = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), digest)).orderBy(digest)
-    first = F.col("doc_id").isNotNull() & (F.row_number().over(of_id) == 1)
-    other = digest.bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    once = docs.join(odd, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    once = once.withColumn("_key", F.when(first, F.col("doc_id")).otherwise(other))
-    return docs.join(odd, same, "left_anti").withColumn("_key", F.col("doc_id")).unionByName(once)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that a classifier trained on the labels rejects."""
     return without_toxic(docs, train(docs, load_table(spark, sf_dir, "labels")))
@@ -65,14 +49,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group that shares most of its five-word shingles."""
-    keyed = _keyed(_carried(docs))
+    keyed = with_key(_carried(docs))
     kept = near_groups(keyed, id_col="_key").filter("doc_id = component_id").select(F.col("doc_id").alias("_key"))
     return _restored(keyed.join(kept, "_key", "left_semi"), docs, counted=False)
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of 35 words or more that occur anywhere else; every document stays, a repeated row once."""
-    keyed = _keyed(_carried(docs)).select("text", F.struct("doc_id", "carried.*").alias("carried"), F.col("_key").alias("doc_id"))
+    keyed = with_key(_carried(docs)).select("text", F.struct("doc_id", "carried.*").alias("carried"), F.col("_key").alias("doc_id"))
     cleaned = remove_repeats(keyed, keep=("carried",))
     return _restored(cleaned.withColumn("doc_id", F.col("carried.doc_id")), docs)
 
