@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from lexilink.functions import wiki as W
 
 LINE_KEY = ["dump_file", "byte_pos"]
+#: Range of page ids that a segment of a posting list spans.
+SEGMENT_IDS = 1 << 17
 
 
 def with_titles(dump: DataFrame) -> DataFrame:
@@ -96,6 +98,22 @@ def inverted_index(dump: DataFrame) -> DataFrame:
     return pairs.groupBy("word").agg(F.sort_array(F.collect_list("page_id")).alias("page_ids"))
 
 
+def posting_segments(dump: DataFrame, width: int = SEGMENT_IDS) -> DataFrame:
+    """``word, segment, page_ids``: the page index with each word's list cut at multiples of ``width``.
+
+    Segments in order, and the ascending ids in each, make up the whole list. A
+    segment spans a bounded range of ids, so that of a word on every page is no larger than others.
+    """
+    rows = word_page_pairs(dump).withColumn("segment", F.floor(F.col("page_id") / width))
+    return rows.groupBy("word", "segment").agg(F.sort_array(F.collect_list("page_id")).alias("page_ids"))
+
+
+def joined_segments(segments: DataFrame) -> DataFrame:
+    """``word, page_ids``: the whole lists again, for outputs that hold one in each row."""
+    parts = segments.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("segment", "page_ids"))).alias("parts"))
+    return parts.select("word", F.flatten("parts.page_ids").alias("page_ids"))
+
+
 def adjacency(dump: DataFrame) -> DataFrame:
     """``title, n_rows, links, out_degree`` with the links of rows sharing a title pooled and sorted."""
     rows = node_rows(dump)

@@ -20,7 +20,7 @@ from lexilink.operators import retrieval as R
 from lexilink.operators import wiki as K
 from lexilink.operators.ranking import with_position
 from lexilink.plans import corpus, linkrank, maintenance, stored, wiki
-from lexilink.session import load_table
+from lexilink.session import cut_lineage, load_table
 from lexilink.sources import stored as S
 from lexilink.sources.termindex import write_term_index
 
@@ -97,8 +97,12 @@ def export_ranked_hits(spark: SparkSession, data_dir: str, out: str) -> dict:
 
 
 def export_wiki_postings(spark: SparkSession, data_dir: str, out: str) -> dict:
-    """Rewrite the page index as ``word<TAB>ids`` lines, sorted by word within each file."""
-    S.write_postings(wiki.postings_lines(K.inverted_index(wiki.dump_of(spark, data_dir))), out)
+    """Rewrite the page index as ``word<TAB>ids`` lines, sorted by word within each file.
+
+    The lists are stored in segments first, which are joined only for their line.
+    """
+    segments = cut_lineage(K.posting_segments(wiki.dump_of(spark, data_dir)))
+    S.write_postings(wiki.postings_lines(K.joined_segments(segments)), out)
     return {"lines": _rows(spark, out, "text")}
 
 

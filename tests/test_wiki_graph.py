@@ -33,6 +33,14 @@ def test_inverted_index(spark):
     }
 
 
+def test_posting_segments_make_up_the_index(spark):
+    dump = _dump(spark, [f"<title>P</title><id>{i}</id><text>fox {'den' * (i % 3)}</text>" for i in (-7, -1, 0, 3, 9, 10, 11, 25)])
+    segments = K.posting_segments(dump, width=10)
+    assert all(len(r.page_ids) <= 10 and {i // 10 for i in r.page_ids} == {r.segment} for r in segments.collect())
+    assert segments.filter("word = 'fox'").count() == 4
+    assert sorted(K.joined_segments(segments).collect()) == sorted(K.inverted_index(dump).collect())
+
+
 @pytest.mark.parametrize(
     "line,title,links",
     [
