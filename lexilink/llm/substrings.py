@@ -181,10 +181,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, keep: tuple[str,
                 text = "".join([*kept, text[start:]])
             yield doc_id, text, n, int(removed.sum()), *others
 
-    # Both joins read this one exchange of the texts, so neither may leave out columns.
+    # Both joins read this one exchange of the texts, so neither may leave out columns, nor rows, as an inner join would.
     keyed = texts.repartition("doc_id")
     found = _repeats(texts.select("doc_id", "text"), anchors, groups)
-    repeats = _repeats(keyed.join(found, "doc_id"), windows, groups)
+    anchored = keyed.join(found, "doc_id", "left").withColumn("text", F.when(F.col("positions").isNotNull(), F.col("text")))
+    repeats = _repeats(anchored, windows, groups)
     kinds = "".join(f", `{c.name}` {c.dataType.simpleString()}" for c in texts.schema[2:])
     return map_rows(keyed.join(repeats, "doc_id", "left"), cut, "doc_id long, text string, n_words long, n_removed long" + kinds)
 
