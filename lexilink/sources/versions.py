@@ -17,6 +17,16 @@ def version_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def newest_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """Each partition folder of the complete versions under ``root``, with its path in the newest one that has it."""
+    found = {}
+    for name in committed(spark, root):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(version_path(root, name))
+        parts = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+        found |= {part.getPath().getName(): part.getPath().toString() for part in parts if part.isDirectory()}
+    return found
+
+
 def committed(spark: SparkSession, root: str) -> list[str]:
     """Names of the complete versions under ``root``, in order; none if it doesn't exist."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(root)

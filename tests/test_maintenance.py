@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-
+from pathlib import Path
 
 from lexilink.operators import changes as C
 from lexilink.operators.validation import problem_paths
@@ -43,19 +43,43 @@ def test_in_place_upsert_is_idempotent(spark, scratch):
         [("/c/a.txt", 0, "one"), ("/c/b.txt", 0, "two"), ("/c/b.txt", 4, "three"), ("/c/keep.txt", 0, "k")],
         "path string, byte_pos bigint, line string",
     )
-    table, log = f"{scratch}/corpus", f"{scratch}/applied"
+    table = f"{scratch}/corpus"
     M.store_corpus(base, table)
     feed = _feed(spark, [(1, "/c/a.txt", "upsert", "uno\ndos", T0), (2, "/c/b.txt", "delete", None, T0),
                          (3, "/c/new.txt", "upsert", "fresh", T0)])
-    assert M.apply_changes_in_place(spark, table, log, feed) == 3
+    assert M.apply_changes_in_place(spark, table, feed) == 3
     first = sorted(tuple(r) for r in M.read_stored_corpus(spark, table).collect())
     assert first == [("/c/a.txt", 0, "uno"), ("/c/a.txt", 4, "dos"), ("/c/keep.txt", 0, "k"), ("/c/new.txt", 0, "fresh")]
-    assert M.apply_changes_in_place(spark, table, log, feed) == 0
+    assert M.apply_changes_in_place(spark, table, feed) == 0
     assert sorted(tuple(r) for r in M.read_stored_corpus(spark, table).collect()) == first
     expected = sorted(tuple(r) for r in C.apply_changes(base, feed).collect())
     assert first == expected
 
 
+def test_stopped_upsert_loses_nothing(spark, scratch):
+    """A version without its end marker, as a stopped run leaves it, doesn't count; the next run applies the feed."""
+    rows = [(f"/c/{i}.txt", 0, f"line {i}") for i in range(200)]
+    table = f"{scratch}/corpus"
+    M.store_corpus(spark.createDataFrame(rows, "path string, byte_pos bigint, line string"), table)
+    feed = _feed(spark, [(1, "/c/1.txt", "upsert", "new", T0), (2, "/c/2.txt", "delete", None, T0)])
+    M.apply_changes_in_place(spark, table, feed)
+    newest = max(Path(table).iterdir())
+    (newest / "_SUCCESS").unlink()
+    assert sorted(map(tuple, M.read_stored_corpus(spark, table).collect())) == sorted(rows)
+    assert M.apply_changes_in_place(spark, table, feed) == 2
+    expected = {r for r in rows if r[0] not in ("/c/1.txt", "/c/2.txt")} | {("/c/1.txt", 0, "new")}
+    assert set(map(tuple, M.read_stored_corpus(spark, table).collect())) == expected
+    assert {r.path: r.change_id for r in M.applied_changes(spark, table).collect()} == {"/c/1.txt": 1, "/c/2.txt": 2}
+
+
+def test_stored_corpus_equals_the_merged_lines(spark, sf0001):
+    from lexilink.session import load_table
+
+    stored = M.corpus_apply_changes(spark, sf0001)
+    merged = C.apply_changes(load_table(spark, sf0001, "corpus_lines"), load_table(spark, sf0001, "corpus_changes"))
+    assert stored.exceptAll(merged).count() == 0 and merged.exceptAll(stored).count() == 0
+
+
 def test_incremental_counts_equal_a_full_rebuild(spark, sf001):
     from lexilink.session import load_table
 
