@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexilink.functions import wiki as W
+from lexilink.operators.ranking import top_k_per_group, with_position
+from lexilink.session import cut_lineage
 
 LINE_KEY = ["dump_file", "byte_pos"]
 #: Range of page ids that a segment of a posting list spans.
@@ -81,6 +83,32 @@ def meant_pages(targets: DataFrame, titles: DataFrame) -> DataFrame:
     return found.select(*targets.columns, F.coalesce("_exact", "_similar").alias("page"))
 
 
+def pages_linked_together(dump: DataFrame, k: int = 5) -> DataFrame:
+    """``title, position, other, n_both, share``: for each page the ``k`` others most often linked from the same pages.
+
+    ``share`` is the number of pages that link to both over that of pages that
+    link to either. Titles are numbered in their order, so pairs are counted as
+    two numbers and ties still fall to the smaller title.
+    """
+    titles = cut_lineage(with_position(node_titles(dump), "title", name="page"))
+    links = node_links(dump).distinct().join(titles.withColumnRenamed("title", "target"), "target")
+    sources = titles.select("title", F.col("page").alias("source"))
+    links = cut_lineage(links.join(sources, "title").select("source", "page"))
+    degrees = links.groupBy("page").agg(F.count(F.lit(1)).alias("n"))
+    links = cut_lineage(links.join(degrees, "page"))
+    one, other = (links.select("source", F.col("page").alias(f"page_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    pairs = one.join(other, "source").filter("page_a < page_b").groupBy("page_a", "page_b", "n_a", "n_b")
+    both = pairs.agg(F.count(F.lit(1)).alias("n_both"))
+    share = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
+    sides = F.explode(F.array(F.struct(F.col("page_a").alias("page"), F.col("page_b").alias("other")),
+                              F.struct(F.col("page_b").alias("page"), F.col("page_a").alias("other"))))
+    shares = both.select(sides.alias("pair"), "n_both", share.alias("share")).select("pair.*", "n_both", "share")
+    best = top_k_per_group(shares, ["page"], k, F.desc("share"), F.asc("other"))
+    named = titles.select(F.col("page").alias("other"), F.col("title").alias("other_title"))
+    found = best.join(titles, "page").join(named, "other")
+    return found.select("title", "position", F.col("other_title").alias("other"), "n_both", "share")
+
+
 def word_page_pairs(dump: DataFrame) -> DataFrame:
     """Distinct ``word, page_id`` pairs of lines that carry a page id."""
     rows = dump.select(W.page_id("line").alias("page_id"), W.alpha_words("line").alias("words"))

@@ -199,3 +199,8 @@ def wiki_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     named = titles.join(islands, "title", "left").select("title", F.coalesce("component", "title").alias("island"))
     sizes = named.groupBy("island").agg(F.count(F.lit(1)).alias("n_titles"))
     return named.join(sizes, "island").select("title", "island", "n_titles")
+
+
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For 'see also' lists: the five pages most often linked from the same pages as each page."""
+    return K.pages_linked_together(dump_of(spark, data_dir))
