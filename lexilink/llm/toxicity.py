@@ -6,33 +6,42 @@ several widths run over the words of the whole text, each keeps its highest
 response, and a logistic layer turns these into a score. The first embedding
 component starts as the log-odds of a feature, which leaves little to learn.
 
-The model is fitted on a bounded sample and has a fixed size; scoring runs over
-all texts in parallel. Decisions use a threshold for each language, calibrated
-on a part of the sample that training doesn't see.
+The model has a fixed size and learns from all labelled texts. These are dealt
+into pieces; in each epoch every piece continues from the same model, and the
+mean of the results, weighted by texts, is the next one. Decisions use a threshold for
+each language, calibrated on every fifth labelled text, which training doesn't see.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from copy import deepcopy
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexilink.llm.rows import map_rows
-from lexilink.session import load_table
+from lexilink.session import cut_lineage, drop_scratch, load_table, scratch_path
 
-#: Labelled texts of each class that training takes at most.
-SAMPLE_PER_CLASS = 6000
+#: Characters of the labelled texts in one piece on average, and numbers of a sum that travel as one row.
+PIECE_CHARS, PART = 16_000_000, 1 << 16
 BUCKETS, SIZE, STEM = 1 << 18, 6, 4
 WIDTHS, FILTERS = (1, 2, 3), 4
 #: Texts in which a feature must occur to have an embedding.
 LEAST_TEXTS = 3
 EPOCHS, RATE = 3, 0.05
+#: Possible thresholds.
+GRID = np.linspace(0.05, 0.95, 91)
+#: Weight of all languages in the choice of a language's threshold.
+SHARED_TEXTS = 200
 REMEMBERED_WORDS = 200_000
 WORDS = re.compile(r"\w+").findall
 
@@ -106,6 +115,16 @@ class ToxicityModel:
         best, _ = self.pooled(vectors)
         return float(1 / (1 + np.exp(-np.clip(best @ self.weights + self.bias, -30, 30))))
 
+    def parameters(self) -> np.ndarray:
+        """All learned numbers but the thresholds in one array."""
+        return np.concatenate([x.ravel() for x in (self.embeddings, *self.filters, self.weights, np.array([self.bias]))]).astype(float)
+
+    def set_parameters(self, values: np.ndarray) -> None:
+        arrays = [self.embeddings, *self.filters, self.weights]
+        for array, part in zip(arrays, np.split(values, np.cumsum([x.size for x in arrays]))):
+            array[:] = part.reshape(array.shape)
+        self.bias = float(values[-1])
+
 
 def _counted(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     counts = np.zeros((2, BUCKETS))
@@ -114,78 +133,152 @@ def _counted(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return counts
 
 
-def fit(rows: Sequence[tuple[np.ndarray, str | None, int]]) -> ToxicityModel:
-    """Train on (features, language, label) rows and calibrate thresholds on every fifth of them."""
-    trained = [r for i, r in enumerate(rows) if i % 5]
-    texts, labels = [r[0] for r in trained], np.array([r[2] for r in trained], int)
+def _started(counts: np.ndarray, totals: np.ndarray) -> ToxicityModel:
+    """The model before training, from the texts of each label that hold a feature and all texts of each label."""
     rng = np.random.default_rng(11)
-    counts = _counted(texts, labels)
-    totals = np.bincount(labels, minlength=2)[:, None] + 1
-    odds = np.log((counts[1] + 0.5) / totals[1]) - np.log((counts[0] + 0.5) / totals[0])
+    odds = np.log((counts[1] + 0.5) / (totals[1] + 1)) - np.log((counts[0] + 0.5) / (totals[0] + 1))
     embeddings = rng.normal(0, 0.05, (BUCKETS, SIZE)).astype(np.float32)
     embeddings[:, 0] = np.maximum(odds, 0) / 4
     embeddings[counts.sum(0) < LEAST_TEXTS] = 0
     filters = [rng.normal(0, 0.1, (width, SIZE, FILTERS)).astype(np.float32) for width in WIDTHS]
     for own in filters:
         own[:, 0] += 1 / len(own)
-    model = ToxicityModel(embeddings, filters, np.full(len(WIDTHS) * FILTERS, 0.5, np.float32), -6.0)
-    balance = np.sqrt(len(labels) / (2 * np.maximum(np.bincount(labels, minlength=2), 1)))
+    return ToxicityModel(embeddings, filters, np.full(len(WIDTHS) * FILTERS, 0.5, np.float32), -6.0)
+
+
+def _learn(model: ToxicityModel, texts: list[np.ndarray], labels: np.ndarray, totals: np.ndarray, epoch: int) -> None:
+    """One pass over the texts in random order; ``totals`` of the labels balance their steps."""
+    embeddings, filters = model.embeddings, model.filters
+    balance = np.sqrt(totals.sum() / (2 * np.maximum(totals, 1)))
+    rate = RATE / (1 + epoch)
+    for i in np.random.default_rng(epoch).permutation(len(texts)):
+        vectors = embeddings[texts[i]].sum(1)
+        best, places = model.pooled(vectors)
+        score = 1 / (1 + np.exp(-np.clip(best @ model.weights + model.bias, -30, 30)))
+        slope = rate * balance[labels[i]] * (score - labels[i])
+        if abs(slope) < 1e-5:
+            continue
+        back = slope * model.weights
+        model.weights -= slope * best
+        model.bias -= slope
+        for f in np.flatnonzero(places >= 0):
+            own = filters[f // FILTERS]
+            window = slice(places[f], places[f] + len(own))
+            seen, column = vectors[window].copy(), own[:, :, f % FILTERS].copy()
+            own[:, :, f % FILTERS] -= back[f] * seen
+            for features, step in zip(texts[i][window], back[f] * column):
+                held = features[embeddings[features].any(1)]
+                embeddings[held] -= step
+
+
+def fit(rows: Sequence[tuple[np.ndarray, str | None, int]]) -> ToxicityModel:
+    """Train on (features, language, label) rows in memory and calibrate thresholds on every fifth of them."""
+    trained = [r for i, r in enumerate(rows) if i % 5]
+    texts, labels = [r[0] for r in trained], np.array([r[2] for r in trained], int)
+    totals = np.bincount(labels, minlength=2)
+    model = _started(_counted(texts, labels), totals)
     for epoch in range(EPOCHS):
-        rate = RATE / (1 + epoch)
-        for i in rng.permutation(len(texts)):
-            vectors = embeddings[texts[i]].sum(1)
-            best, places = model.pooled(vectors)
-            score = 1 / (1 + np.exp(-np.clip(best @ model.weights + model.bias, -30, 30)))
-            slope = rate * balance[labels[i]] * (score - labels[i])
-            if abs(slope) < 1e-5:
-                continue
-            back = slope * model.weights
-            model.weights -= slope * best
-            model.bias -= slope
-            for f in np.flatnonzero(places >= 0):
-                own = filters[f // FILTERS]
-                window = slice(places[f], places[f] + len(own))
-                seen, column = vectors[window].copy(), own[:, :, f % FILTERS].copy()
-                own[:, :, f % FILTERS] -= back[f] * seen
-                for features, step in zip(texts[i][window], back[f] * column):
-                    held = features[embeddings[features].any(1)]
-                    embeddings[held] -= step
-    _calibrate(model, [r for i, r in enumerate(rows) if i % 5 == 0])
+        _learn(model, texts, labels, totals, epoch)
+    tuned = [r for i, r in enumerate(rows) if i % 5 == 0]
+    _calibrate(model, Counter((lang, _step(model.score_features(features)), label) for features, lang, label in tuned))
     return model
 
 
-def _calibrate(model: ToxicityModel, rows: list[tuple]) -> None:
-    """For each language the threshold with the fewest errors, in the middle of equally good ones; 0.5 without both labels."""
-    for lang in {r[1] for r in rows}:
-        own = [(model.score_features(r[0]), r[2]) for r in rows if r[1] == lang]
-        scores, labels = np.array([s for s, _ in own]), np.array([y for _, y in own])
-        grid = np.linspace(0.05, 0.95, 91)
-        errors = np.array([((scores >= t) != labels).sum() for t in grid])
-        if 0 < labels.sum() < len(labels):
-            model.thresholds[lang] = float(np.median(grid[errors == errors.min()]))
+def _step(score: float) -> int:
+    """How many of the possible thresholds a score reaches."""
+    return int(np.searchsorted(GRID, score, side="right"))
+
 
+def _calibrate(model: ToxicityModel, counts: dict[tuple[str | None, int, int], int]) -> None:
+    """For each language the threshold with the fewest errors, in the middle of equally good ones; 0.5 without both labels.
 
-def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fit on at most ``sample`` labelled documents of each class, taken in an order that hashes decide.
+    ``counts`` has the number of texts by language, ``_step`` of the score and
+    label. The errors in all languages count as those of ``SHARED_TEXTS`` more
+    texts, so that a few odd texts don't decide about a small language.
+    """
+    reached = {lang: np.zeros((2, len(GRID) + 1)) for lang, _, _ in counts}
+    for (lang, step, label), n in counts.items():
+        reached[lang][label, step] += n
+    every = sum(reached.values())
+    for lang, own in reached.items():
+        if own.sum(1).all():
+            own = own + every * SHARED_TEXTS / every.sum()
+            below = own.cumsum(1)[:, :-1]
+            errors = np.round(below[1] + own[0].sum() - below[0], 6)
+            model.thresholds[lang] = float(np.median(GRID[errors == errors.min()]))
+
+
+def _total(pieces: DataFrame, work: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of the equally long arrays that ``work`` makes of the texts and labels of every piece."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            for piece in batch.column("texts"):
+                rows = piece.as_py()
+                texts = [np.frombuffer(r["features"], np.int32).reshape(-1, 2) for r in rows]
+                total = total + work(texts, np.array([r["toxic"] for r in rows], int))
+        task = TaskContext.get().partitionId()
+        for start in range(0, np.size(total) if np.ndim(total) else 0, PART):
+            yield pa.RecordBatch.from_pylist([{"task": task, "start": start, "part": total[start : start + PART].tobytes()}])
+
+    def add(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("task")  # the same order each time, as sums of doubles depend on it
+        part = sum(np.frombuffer(p.as_py()) for p in rows["part"])
+        return pa.table({"start": rows["start"][:1], "part": [part.tobytes()]})
+
+    parts = pieces.mapInArrow(run, "task long, start long, part binary").groupBy("start").applyInArrow(add, "start long, part binary")
+    return np.concatenate([np.frombuffer(r.part) for r in sorted(parts.collect())])
+
+
+def train(documents: DataFrame, labels: DataFrame, piece_chars: int = PIECE_CHARS) -> ToxicityModel:
+    """Fit on all labelled documents but every fifth.
 
     ``documents`` has doc_id, text and lang, ``labels`` has doc_id and toxic (0
     or 1, rows with null are left out). Every fifth document by the checksum of
     its id is never used, so that it can test the model.
     """
+    spark = documents.sparkSession
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    marked = labels.filter(F.col("toxic").isin(0, 1) & ~held_out).select("doc_id", "toxic")
-    order = F.xxhash64("doc_id")
-    chosen = [marked.filter(F.col("toxic") == label).orderBy(order, "doc_id").limit(sample) for label in (0, 1)]
-    known = documents.select("doc_id", "text", "lang").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    marked = labels.filter(F.col("toxic").isin(0, 1) & ~held_out).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    known = documents.select("doc_id", "text", "lang").join(marked, "doc_id")
+    tuning = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    trained = known.filter(~tuning)
+    sizes = {r.toxic: r for r in trained.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars")).collect()}
+    if not sizes:
+        return fit([])
+    totals = np.array([sizes[label].n if label in sizes else 0 for label in (0, 1)])
+    n_pieces = 1 + sum(r.chars or 0 for r in sizes.values()) // piece_chars
 
     def hashed(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, lang, toxic in rows:
-            yield doc_id, text_features(text).tobytes(), lang, toxic
+        for doc_id, text, _, toxic in rows:
+            yield doc_id, text_features(text).tobytes(), toxic
+
+    words = map_rows(trained, hashed, "doc_id long, features binary, toxic int")
+    text = F.struct(F.xxhash64("doc_id").alias("place"), "features", "toxic")
+    piece = F.pmod(F.xxhash64("doc_id", F.lit("piece")), F.lit(n_pieces)).alias("piece")
+    path = scratch_path(spark, "labelled")
+    pieces = cut_lineage(words.groupBy(piece).agg(F.sort_array(F.collect_list(text)).alias("texts")).select("texts"), path)
+    model = _started(_total(pieces, lambda texts, own: _counted(texts, own).ravel()).reshape(2, -1), totals)
+    for epoch in range(EPOCHS):
+        shared = spark.sparkContext.broadcast(model)
 
-    # Only hashed words reach the driver, eight bytes each.
-    rows = map_rows(known, hashed, "doc_id long, features binary, lang string, toxic int").toArrow().to_pylist()
-    rows.sort(key=lambda r: (zlib.crc32(b"%d" % r["doc_id"]), r["features"]))
-    return fit([(np.frombuffer(r["features"], np.int32).reshape(-1, 2), r["lang"], r["toxic"]) for r in rows])
+        def learned(texts: list[np.ndarray], own: np.ndarray) -> np.ndarray:
+            copy = deepcopy(shared.value)
+            _learn(copy, texts, own, totals, epoch)
+            return copy.parameters() * len(texts)
+
+        model.set_parameters(_total(pieces, learned) / totals.sum())
+    drop_scratch(spark, path)
+    shared = spark.sparkContext.broadcast(model)
+
+    def steps(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, text, lang, toxic in rows:
+            yield lang, _step(shared.value.score(text)), toxic
+
+    reached = map_rows(known.filter(tuning), steps, "lang string, step int, toxic int").groupBy("lang", "step", "toxic").count()
+    _calibrate(model, {(lang, step, toxic): n for lang, step, toxic, n in reached.collect()})
+    return model
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:

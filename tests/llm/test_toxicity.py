@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lexilink.llm.toxicity import fit, score_documents, text_features, toxicity_scores, without_toxic
+from lexilink.llm.toxicity import fit, score_documents, text_features, toxicity_scores, train, without_toxic
 
 
 def test_held_out_documents(spark, data_root):
@@ -26,3 +26,13 @@ def test_odd_texts(spark):
     assert [r[2] for r in found] == [False, False, True, False, False]
     assert sorted(r.doc_id for r in without_toxic(df, model).collect()) == [1, 2, 4, 4]
     assert score_documents(df.limit(0), fit([])).count() == 0
+
+
+def test_learns_from_every_labelled_document(spark):
+    """Ten toxic documents share each of 2,000 insults; all of these must be known to the model."""
+    # Invented insults stand for toxic words.
+    docs = spark.range(40000).selectExpr("id doc_id", "if(id % 2 = 0, 'fine words', concat(id div 20, 'blarf go')) text", "'en' lang", "int(id % 2) toxic")
+    model = train(docs.drop("toxic"), docs.select("doc_id", "toxic"), piece_chars=100_000)
+    known = sum(model.embeddings[text_features(f"{i}blarf")[0, 0]].any() for i in range(2000))
+    assert known > 1900  # ten documents each, of which two thirds are learned from
+    assert model.score("7blarf go") > 0.5 > model.score("fine words")
