@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexilink.functions.text import base_name, is_hidden
-from lexilink.session import cut_lineage
+from lexilink.session import TASK_BYTES, cut_lineage, spread_text
 
 
 def corpus_lines(lines: DataFrame) -> DataFrame:
@@ -26,10 +26,14 @@ def corpus_lines(lines: DataFrame) -> DataFrame:
     A line read twice (the same ``path`` and ``byte_pos``) counts once, and files
     whose base name starts with ``_`` or ``.`` are skipped, as a file scan does.
     """
-    visible = lines.select("path", "byte_pos", "line").filter(~is_hidden(base_name("path")))
+    return distinct_lines(lines).filter(~is_hidden(base_name("path"))).withColumn("doc_name", base_name("path"))
+
+
+def distinct_lines(lines: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """``path, byte_pos, line`` of every line once, in tasks whose size doesn't grow with the corpus."""
     # Copies are identical rows, so a hash aggregate over all three columns drops
-    # them with map-side combining (a keyed ``first`` would need a sort instead).
-    return visible.distinct().withColumn("doc_name", base_name("path"))
+    # them (a keyed ``first`` would need a sort instead). It uses the same shuffle.
+    return spread_text(lines.select("path", "byte_pos", "line"), "line", "path", "byte_pos", task_bytes=task_bytes).distinct()
 
 
 def corpus_paths(files: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lexilink.operators import retrieval as R
 from lexilink.operators.ranking import top_k_per_group, with_position
 from lexilink.plans import corpus
+from lexilink.sources.corpus import distinct_lines
 
 # Five made-up documents; e.txt is empty but counts in N.
 DOCS = [
@@ -105,3 +106,11 @@ def test_search_with_the_real_ratio_adds_the_weights_of_that_index(spark, sf0001
     real = corpus.tfidf_index_real_ratio(spark, sf0001).filter(F.col("term").isin("eran", "shen"))
     want = {r.doc_name: round(r.s, 9) for r in real.groupBy("doc_name").agg(F.sum("tfidf").alias("s")).collect()}
     assert {r.doc_name: round(r.score, 9) for r in corpus.search_corpus(spark, sf0001, "eran shen", ratio="real").collect()} == want
+
+
+def test_tasks_of_lines_do_not_grow_with_the_corpus(spark):
+    rows = [(f"/d{i % 9}", i, "word " * 20) for i in range(300)]
+    table = spark.createDataFrame(rows + rows[:50], "path string, byte_pos long, line string")
+    lines = distinct_lines(table, task_bytes=1000)
+    assert lines.rdd.getNumPartitions() == 36  # 350 lines of 100 bytes
+    assert sorted(map(tuple, lines.collect())) == sorted(rows)
