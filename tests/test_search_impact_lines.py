@@ -38,6 +38,16 @@ def test_best_lines_of_small_pieces(spark):
             assert (r.path, r.byte_pos, r.n_words) == best_by_hand(wanted[r.key_id], own)
 
 
+def test_best_lines_exchange_no_row_for_a_word_of_a_hit(spark):
+    # Each of 300 queries of 8 words finds the same document, whose 60 lines hold all these words.
+    lines = spark.createDataFrame([("d", "/p", i, "a b c d e f g h" if i != 40 else "a b c d e f g h i") for i in range(60)], "doc_name string, path string, byte_pos long, line string")
+    hits = spark.createDataFrame([(q, "d") for q in range(300)], "key_id long, doc_name string")
+    words = spark.createDataFrame([(q, w) for q in range(300) for w in "abcdefg" + "hi"[q % 2]], "key_id long, term string")
+    found = best_lines(hits, words, lines, 7, 11)
+    assert {(r.key_id, r.path, r.byte_pos, r.n_words) for r in found.collect()} == {(q, "/p", 40 * (q % 2), 8) for q in range(300)}
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hit_locations(spark, sf0001):
     lines = defaultdict(list)
     tokens = corpus.corpus_tokens(spark, sf0001).groupBy("path", "byte_pos").agg(F.collect_set("term").alias("terms"))
