@@ -9,7 +9,8 @@ component starts as the log-odds of a feature, which leaves little to learn.
 The model has a fixed size and learns from all labelled texts. These are dealt
 into pieces; in each epoch every piece continues from the same model, and the
 mean of the results, weighted by texts, is the next one. Decisions use a threshold for
-each language, calibrated on every fifth labelled text, which training doesn't see.
+each language, calibrated on all these texts. For that, each half of them is scored by
+a model that learned from the other half only.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from copy import deepcopy
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -28,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexilink.llm.rows import map_rows
+from lexilink.llm.rows import map_rows, unpacked
 from lexilink.session import cut_lineage, drop_scratch, load_table, scratch_path
 
 #: Characters of the labelled texts in one piece on average, and numbers of a sum that travel as one row.
@@ -117,7 +120,7 @@ class ToxicityModel:
 
     def parameters(self) -> np.ndarray:
         """All learned numbers but the thresholds in one array."""
-        return np.concatenate([x.ravel() for x in (self.embeddings, *self.filters, self.weights, np.array([self.bias]))]).astype(float)
+        return np.concatenate([x.ravel() for x in (self.embeddings, *self.filters, self.weights, np.array([self.bias]))])
 
     def set_parameters(self, values: np.ndarray) -> None:
         arrays = [self.embeddings, *self.filters, self.weights]
@@ -172,15 +175,21 @@ def _learn(model: ToxicityModel, texts: list[np.ndarray], labels: np.ndarray, to
 
 
 def fit(rows: Sequence[tuple[np.ndarray, str | None, int]]) -> ToxicityModel:
-    """Train on (features, language, label) rows in memory and calibrate thresholds on every fifth of them."""
-    trained = [r for i, r in enumerate(rows) if i % 5]
-    texts, labels = [r[0] for r in trained], np.array([r[2] for r in trained], int)
-    totals = np.bincount(labels, minlength=2)
-    model = _started(_counted(texts, labels), totals)
-    for epoch in range(EPOCHS):
-        _learn(model, texts, labels, totals, epoch)
-    tuned = [r for i, r in enumerate(rows) if i % 5 == 0]
-    _calibrate(model, Counter((lang, _step(model.score_features(features)), label) for features, lang, label in tuned))
+    """Train on (features, language, label) rows in memory and calibrate thresholds on them."""
+
+    def fitted(rows: Sequence[tuple[np.ndarray, str | None, int]]) -> ToxicityModel:
+        texts, labels = [r[0] for r in rows], np.array([r[2] for r in rows], int)
+        totals = np.bincount(labels, minlength=2)
+        model = _started(_counted(texts, labels), totals)
+        for epoch in range(EPOCHS):
+            _learn(model, texts, labels, totals, epoch)
+        return model
+
+    model, reached = fitted(rows), Counter()
+    for half in (0, 1):
+        other = fitted(rows[1 - half :: 2])
+        reached.update((lang, _step(other.score_features(features)), label) for features, lang, label in rows[half::2])
+    _calibrate(model, reached)
     return model
 
 
@@ -208,77 +217,112 @@ def _calibrate(model: ToxicityModel, counts: dict[tuple[str | None, int, int], i
             model.thresholds[lang] = float(np.median(GRID[errors == errors.min()]))
 
 
-def _total(pieces: DataFrame, work: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of the equally long arrays that ``work`` makes of the texts and labels of every piece."""
+def _array(features: bytes) -> np.ndarray:
+    return np.frombuffer(features, np.int32).reshape(-1, 2)
+
+
+def _total(texts: DataFrame, work: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> np.ndarray | float:
+    """The sum of the equally long arrays that ``work`` makes of the texts and labels of every piece; 0 without texts.
+
+    ``texts`` has piece, features and toxic; rows of a piece follow each other.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
-        for batch in batches:
-            for piece in batch.column("texts"):
-                rows = piece.as_py()
-                texts = [np.frombuffer(r["features"], np.int32).reshape(-1, 2) for r in rows]
-                total = total + work(texts, np.array([r["toxic"] for r in rows], int))
+        for _, rows in groupby(unpacked(batches), itemgetter(0)):
+            features, labels = zip(*((_array(f), toxic) for _, f, toxic in rows))
+            total = total + work(list(features), np.array(labels, int))
         task = TaskContext.get().partitionId()
         for start in range(0, np.size(total) if np.ndim(total) else 0, PART):
-            yield pa.RecordBatch.from_pylist([{"task": task, "start": start, "part": total[start : start + PART].tobytes()}])
+            part = total[start : start + PART].astype(np.float32)
+            yield pa.RecordBatch.from_pylist([{"task": task, "start": start, "part": part.tobytes()}])
 
     def add(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("task")  # the same order each time, as sums of doubles depend on it
-        part = sum(np.frombuffer(p.as_py()) for p in rows["part"])
+        part = sum(np.frombuffer(p.as_py(), np.float32).astype(float) for p in rows["part"])
         return pa.table({"start": rows["start"][:1], "part": [part.tobytes()]})
 
-    parts = pieces.mapInArrow(run, "task long, start long, part binary").groupBy("start").applyInArrow(add, "start long, part binary")
-    return np.concatenate([np.frombuffer(r.part) for r in sorted(parts.collect())])
+    parts = texts.select("piece", "features", "toxic").mapInArrow(run, "task long, start long, part binary")
+    parts = parts.groupBy("start").applyInArrow(add, "start long, part binary")
+    found = [np.frombuffer(r.part) for r in sorted(parts.collect())]
+    return np.concatenate(found) if found else 0.0
+
+
+def _text_counts(texts: DataFrame) -> np.ndarray:
+    """The texts of each label that hold a feature, and last all texts of each label."""
+
+    def counted(features: list[np.ndarray], own: np.ndarray) -> np.ndarray:
+        return np.concatenate([_counted(features, own).ravel(), np.bincount(own, minlength=2)])
+
+    return np.zeros(2 * BUCKETS + 2) + _total(texts, counted)
+
+
+def _fitted(texts: DataFrame, counts: np.ndarray) -> ToxicityModel:
+    """A model without thresholds that learned from stored texts with these counts."""
+    context, totals = texts.sparkSession.sparkContext, counts[-2:]
+    model = _started(counts[:-2].reshape(2, -1), totals)
+    for epoch in range(EPOCHS):
+        shared = context.broadcast(model)
+
+        def learned(features: list[np.ndarray], own: np.ndarray) -> np.ndarray:
+            # Most numbers don't change, and zeros take little room on the way.
+            copy = deepcopy(shared.value)
+            _learn(copy, features, own, totals, epoch)
+            return (copy.parameters() - shared.value.parameters()) * len(features)
+
+        model.set_parameters(model.parameters() + _total(texts, learned) / max(1, totals.sum()))
+    return model
 
 
 def train(documents: DataFrame, labels: DataFrame, piece_chars: int = PIECE_CHARS) -> ToxicityModel:
-    """Fit on all labelled documents but every fifth.
+    """Fit on all labelled documents that are not held out; counts, weights and thresholds use every one of them.
 
     ``documents`` has doc_id, text and lang, ``labels`` has doc_id and toxic (0
     or 1, rows with null are left out). Every fifth document by the checksum of
-    its id is never used, so that it can test the model.
+    its id is held out, so that it can test the model.
     """
     spark = documents.sparkSession
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     marked = labels.filter(F.col("toxic").isin(0, 1) & ~held_out).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    known = documents.select("doc_id", "text", "lang").join(marked, "doc_id")
-    tuning = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    trained = known.filter(~tuning)
-    sizes = {r.toxic: r for r in trained.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars")).collect()}
-    if not sizes:
+    sizes = documents.select("doc_id", F.length("text").alias("chars")).join(marked, "doc_id")
+    n_texts, chars = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("chars"), F.lit(0))).first()
+    if not n_texts:
         return fit([])
-    totals = np.array([sizes[label].n if label in sizes else 0 for label in (0, 1)])
-    n_pieces = 1 + sum(r.chars or 0 for r in sizes.values()) // piece_chars
+    n_pieces = 1 + chars // piece_chars
 
     def hashed(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, _, toxic in rows:
-            yield doc_id, text_features(text).tobytes(), toxic
-
-    words = map_rows(trained, hashed, "doc_id long, features binary, toxic int")
-    text = F.struct(F.xxhash64("doc_id").alias("place"), "features", "toxic")
-    piece = F.pmod(F.xxhash64("doc_id", F.lit("piece")), F.lit(n_pieces)).alias("piece")
+        for doc_id, text, lang, toxic in rows:
+            yield doc_id, text_features(text).tobytes(), lang, toxic
+
+    # Both sides are dealt by the id into the pieces, so texts are exchanged once and only labelled ones are hashed.
+    known = documents.filter(~held_out).select("doc_id", "text", "lang").repartition(n_pieces, "doc_id")
+    known = known.join(marked.repartition(n_pieces, "doc_id"), "doc_id").select("doc_id", "text", "lang", "toxic")
+    known = map_rows(known, hashed, "doc_id long, features binary, lang string, toxic int")
+    known = known.withColumn("piece", F.pmod(F.hash("doc_id"), F.lit(n_pieces)))
+    known = known.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)))
     path = scratch_path(spark, "labelled")
-    pieces = cut_lineage(words.groupBy(piece).agg(F.sort_array(F.collect_list(text)).alias("texts")).select("texts"), path)
-    model = _started(_total(pieces, lambda texts, own: _counted(texts, own).ravel()).reshape(2, -1), totals)
-    for epoch in range(EPOCHS):
-        shared = spark.sparkContext.broadcast(model)
+    texts = cut_lineage(known.sortWithinPartitions("piece", F.xxhash64("doc_id"), "features", "toxic"), path)
+
+    halves = [texts.filter(F.col("half") == half) for half in (0, 1)]
+    counts = [_text_counts(half) for half in halves]
+    model, reached = _fitted(texts, sum(counts)), Counter()
+    for half, other, other_counts in zip(halves, halves[::-1], counts[::-1]):
+        reached.update(_reached_steps(half, _fitted(other, other_counts)))
+    _calibrate(model, reached)
+    drop_scratch(spark, path)
+    return model
 
-        def learned(texts: list[np.ndarray], own: np.ndarray) -> np.ndarray:
-            copy = deepcopy(shared.value)
-            _learn(copy, texts, own, totals, epoch)
-            return copy.parameters() * len(texts)
 
-        model.set_parameters(_total(pieces, learned) / totals.sum())
-    drop_scratch(spark, path)
-    shared = spark.sparkContext.broadcast(model)
+def _reached_steps(texts: DataFrame, model: ToxicityModel) -> dict[tuple[str | None, int, int], int]:
+    """The number of stored texts by language, ``_step`` of the score and label."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def steps(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, text, lang, toxic in rows:
-            yield lang, _step(shared.value.score(text)), toxic
+        for features, lang, toxic in rows:
+            yield lang, _step(shared.value.score_features(_array(features))), toxic
 
-    reached = map_rows(known.filter(tuning), steps, "lang string, step int, toxic int").groupBy("lang", "step", "toxic").count()
-    _calibrate(model, {(lang, step, toxic): n for lang, step, toxic, n in reached.collect()})
-    return model
+    scored = map_rows(texts.select("features", "lang", "toxic"), steps, "lang string, step int, toxic int")
+    return {(lang, step, toxic): n for lang, step, toxic, n in scored.groupBy("lang", "step", "toxic").count().collect()}
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -34,5 +34,14 @@ def test_learns_from_every_labelled_document(spark):
     docs = spark.range(40000).selectExpr("id doc_id", "if(id % 2 = 0, 'fine words', concat(id div 20, 'blarf go')) text", "'en' lang", "int(id % 2) toxic")
     model = train(docs.drop("toxic"), docs.select("doc_id", "toxic"), piece_chars=100_000)
     known = sum(model.embeddings[text_features(f"{i}blarf")[0, 0]].any() for i in range(2000))
-    assert known > 1900  # ten documents each, of which two thirds are learned from
+    assert known > 1900  # ten documents each, of which eight are learned from
     assert model.score("7blarf go") > 0.5 > model.score("fine words")
+
+
+def test_thresholds_use_every_labelled_document(spark):
+    """Each language has one toxic document; all must take part for every language to get a threshold of its own."""
+    # Invented insults stand for toxic words.
+    docs = spark.range(1200).selectExpr("id doc_id", "if(id % 2 = 0, 'fine words', 'blarf go') text", "concat('l', id div 2) lang", "int(id % 2) toxic")
+    model = train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    learned = docs.filter("crc32(cast(string(doc_id) as binary)) % 5 != 0").groupBy("lang").count().filter("count = 2")
+    assert set(model.thresholds) == {r.lang for r in learned.collect()}
