@@ -1,10 +1,12 @@
 """Exact top-k search by inner product with pivot tables.
 
-Vectors are searched in blocks. Each block keeps the distances of its vectors
-to a number of pivots. By the triangle inequality every pivot gives a lower
-bound for the distance between a query and a vector; the largest one bounds
-their inner product from above. Candidates are evaluated in the order of that
-bound until the k-th best product found exceeds all bounds that are left.
+Vectors are searched in blocks. Each block has a number of pivots, and its
+vectors lie in groups around them with known distances to all pivots. By the
+triangle inequality every pivot gives a lower bound for the distance between a
+query and the vectors of a group; the largest one bounds their inner products
+from above. Each query first meets the group with the highest bound, and then
+only groups whose bound reaches the k-th best product found. The products of a
+group with all queries that need it are computed at once.
 """
 
 from __future__ import annotations
@@ -21,46 +23,78 @@ from lexilink.session import cut_lineage, load_table
 
 BLOCK_VECTORS = 8192
 PIVOTS = 24
+#: Vectors of a group and queries taken at once, at most; their products are held in memory.
+GROUP_VECTORS, QUERIES = 512, 1024
 FOUND = "query_id long, vec_id long, score long"
 
 
 class PivotTable:
-    """Integer vectors with their distances to pivots that lie far apart."""
+    """Integer vectors in groups around pivots that lie far apart, with the distances of each group to all pivots."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: int = PIVOTS):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        self.points = self.vectors.astype(np.float64)
-        self.squares = np.einsum("ij,ij->i", self.points, self.points)
-        nearest = np.full(len(ids), np.inf)
+        self.ids, self.vectors = ids, vectors
+        points = vectors.astype(np.float64)
+        squares = np.einsum("ij,ij->i", points, points)
+        nearest, home = np.full(len(ids), np.inf), np.zeros(len(ids), np.int64)
         chosen, distances = [], []
-        for _ in range(min(pivots, len(ids))):
-            pivot = self.points[int(np.argmax(nearest)) if chosen else 0]
+        for i in range(min(pivots, len(ids))):
+            pivot = points[int(np.argmax(nearest)) if chosen else 0]
             chosen.append(pivot)
-            distances.append(np.sqrt(np.square(self.points - pivot).sum(1)))
+            distances.append(np.sqrt(np.square(points - pivot).sum(1)))
+            home[distances[-1] < nearest] = i
             nearest = np.minimum(nearest, distances[-1])
-        self.pivots, self.distances = np.array(chosen), np.array(distances)
-
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and products of the k best vectors other than the query itself, ties to smaller ids."""
-        point = query.astype(np.float64)
-        to_pivots = np.sqrt(np.square(self.pivots - point).sum(1))
-        apart = np.abs(self.distances - to_pivots[:, None]).max(0)
-        square = point @ point
-        bound = (square + self.squares - np.square(apart)) / 2
-        bound += 1e-9 * (square + self.squares) + 0.5  # rounding never hides a candidate
-        order = np.argsort(-bound, kind="stable")
-        rows, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-        start, size = 0, 4 * k
-        while start < len(order) and (len(rows) < k or scores[-1] <= bound[order[start]]):
-            taken = order[start : start + size]
-            own = self.ids[taken] == query_id
-            own[own] = (self.vectors[taken[own]] == query).all(1)
-            taken, start, size = taken[~own], start + size, 2 * size
-            rows, scores = np.concatenate([rows, taken]), np.concatenate([scores, self.vectors[taken] @ query])
-            top = np.lexsort((self.ids[rows], -scores))[:k]
-            rows, scores = rows[top], scores[top]
-        return self.ids[rows], scores
+        self.pivots, away = np.array(chosen), np.array(distances)
+        around = np.lexsort((nearest, home))
+        self.groups = [
+            rows[start : start + GROUP_VECTORS]
+            for rows in np.split(around, np.flatnonzero(np.diff(home[around])) + 1) for start in range(0, len(rows), GROUP_VECTORS)
+        ]
+        self.low, self.high = ([end(away[:, rows], axis=1) for rows in self.groups] for end in (np.min, np.max))
+        self.squares = np.array([squares[rows].max() for rows in self.groups])
+
+    def _bounds(self, points: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        """The highest inner product that each query can have with a vector of each group."""
+        to_pivots = np.column_stack([np.sqrt(np.square(points - pivot).sum(1)) for pivot in self.pivots])
+        bounds = []
+        for low, high, longest in zip(self.low, self.high, self.squares):
+            apart = np.maximum(low - to_pivots, to_pivots - high).max(1).clip(0)
+            # Rounding never hides a candidate.
+            bounds.append((squares + longest - np.square(apart)) / 2 + 1e-9 * (squares + longest) + 0.5)
+        return np.column_stack(bounds)
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query ids, ids and products of each query's k best vectors other than itself, ties to smaller ids."""
+        points = queries.astype(np.float64)
+        squares = np.einsum("ij,ij->i", points, points)
+        bounds = self._bounds(points, squares)
+        # Doubles multiply faster, and are exact while all sums stay below 2**53.
+        kind = np.float64 if squares.max() * self.squares.max() < 2.0**104 else np.int64
+        none = kind(-(2**63))
+        top = np.full((len(queries), k), none)  # the k best products so far, the least of them first
+        found = []
+
+        def visit(group: int, asked: np.ndarray) -> None:
+            rows = self.groups[group]
+            scores = queries[asked].astype(kind) @ self.vectors[rows].astype(kind).T
+            at, row = np.nonzero(self.ids[rows] == query_ids[asked, None])
+            own = (self.vectors[rows[row]] == queries[asked[at]]).all(1)
+            scores[at[own], row[own]] = none
+            at, row = np.nonzero((scores >= top[asked, :1]) & (scores > none))
+            found.append((asked[at], rows[row], scores[at, row].astype(np.int64)))
+            better = np.unique(at)
+            held = np.concatenate([top[asked[better]], scores[better]], axis=1)
+            top[asked[better]] = np.partition(held, -k, axis=1)[:, -k:]
+
+        first = bounds.argmax(1)
+        for group in range(len(self.groups)):
+            visit(group, np.flatnonzero(first == group))
+        for group in range(len(self.groups)):
+            visit(group, np.flatnonzero((first != group) & (bounds[:, group] >= top[:, 0])))
+        asked, rows, scores = (np.concatenate(column) for column in zip(*found))
+        order = np.lexsort((self.ids[rows], -scores, asked))
+        place = np.arange(len(order)) - np.searchsorted(asked[order], asked[order])
+        order = order[place < k]
+        return query_ids[asked[order]], self.ids[rows[order]], scores[order]
 
 
 def scaled(vector: str | Column, factor: int = 64) -> Column:
@@ -102,9 +136,10 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20, block: int
             size = asked.column("_size")[0].as_py()
             table = PivotTable(stored.column("vec_id").to_numpy(), _array(stored.column("vector"), size))
             queries = np.column_stack([asked.column("vec_id").to_numpy(), _array(asked.column("vector"), size)])
-            for query_id, *query in np.unique(queries, axis=0):
-                ids, scores = table.best(query_id, np.array(query), k)
-                found.append((np.full(len(ids), query_id), ids, scores))
+            queries = np.unique(queries, axis=0)
+            for start in range(0, len(queries), QUERIES):
+                some = queries[start : start + QUERIES]
+                found.append(table.best(some[:, 0], some[:, 1:], k))
         columns = [np.concatenate(c) for c in zip(*found)] or [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 

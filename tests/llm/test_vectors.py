@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 
-from lexilink.llm.vectors import nearest_embeddings, scaled, top_products
+import numpy as np
+
+from lexilink.llm.vectors import PivotTable, nearest_embeddings, scaled, top_products
 
 
 def brute(rows, queries, k):
@@ -40,3 +42,15 @@ def test_missing_and_repeated_ids(spark):
     for block in (1, 8192):
         found = top_products(df.filter("vec_id is null or vector[0] = 1"), df, k=3, block=block)
         assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1, 27), (1, 2, 2, 5), (1, 3, 3, 2)]
+
+
+def test_many_queries_at_once(spark):
+    """One call answers all queries, with ties, few candidates and products too large for doubles."""
+    rng = np.random.default_rng(1)
+    for n, high in ((700, 3), (5, 3), (700, 2**29)):
+        ids, vectors = rng.permutation(n), rng.integers(-high, high, (n, 4))
+        found: dict[int, list] = {}
+        for query, vec_id, score in zip(*PivotTable(ids, vectors).best(ids[::9], vectors[::9], 6)):
+            found.setdefault(query, []).append((vec_id, score))
+        rows = [(int(i), [int(x) for x in v]) for i, v in zip(ids, vectors)]
+        assert {(q, i + 1, *hit) for q, hits in found.items() for i, hit in enumerate(hits)} == brute(rows, rows[::9], 6)
