@@ -126,7 +126,8 @@ def edge_step(
     each occurrence's share ``rank / degree`` is rounded to a 32-bit float
     before it is added, as states produced with single-precision shares were.
     """
-    sent = graph_edges.join(ranks.withColumnRenamed("title", "src"), "src")
+    # A broadcast would bring all ranks to the driver in every step.
+    sent = graph_edges.join(ranks.withColumnRenamed("title", "src").hint("merge"), "src")
     contribution = (
         F.col("n") * _share(F.col("rank"), F.col("degree"), True) if float32 else F.col("rank") * F.col("weight")
     )

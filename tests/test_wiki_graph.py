@@ -148,3 +148,11 @@ def test_damping_factor(spark):
     ranks = {r.title: r["rank"] for r in G.iterate(state, 2, damping=0.5).collect()}
     # After step 1 a has 0.75 and b has 1; step 2 sends 0.5 to a and 0.75 to b.
     assert ranks == {"a": 0.75, "b": 0.875}
+
+
+def test_a_rank_step_keeps_ranks_off_the_driver(spark):
+    ranks = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "title string, rank double")
+    state = spark.createDataFrame([("a", ["b"], 1.0), ("b", ["a", "b"], 1.0)], "title string, links array<string>, rank double")
+    stepped = G.edge_step(ranks, cut_lineage(G.edges(state)))
+    assert {r.title: round(r.rank, 9) for r in stepped.collect()} == {"a": 0.575, "b": 1.425}
+    assert "Broadcast" not in stepped._jdf.queryExecution().executedPlan().toString()
